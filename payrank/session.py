@@ -67,3 +67,24 @@ def _is_context_subdir(path: str) -> bool:
         return True
     except ValueError:
         return False
+
+
+_SHIPPED_KEY = "payrank.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (once per session).
+
+    Jobs that run Python on the executors (the HTML link pass) need the package on
+    the workers, whatever folder the driver was started from.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="payrank-pyfiles-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "payrank"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="payrank")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

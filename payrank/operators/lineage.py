@@ -19,3 +19,18 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder beside the session's
+    checkpoints and return a DataFrame reading it.
+
+    Used for loop state such as per-round ranks: like a checkpoint it cuts the
+    lineage and survives executor loss, and unlike a checkpoint the table's size
+    estimate comes from its files, so estimates do not compound from round to round.
+    """
+    from payrank.session import scratch_path
+
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -9,8 +9,8 @@ The graph may hold many independent graphs at once, told apart by ``keys`` (a se
 set, a refresh run): every join and aggregation includes the keys, so all graphs
 advance in the same Spark jobs.  Per round there is one shuffle of rank
 contributions (combined map-side per target); the weighted edges are built and
-checkpointed once, partitioned by source, and each round's ranks are checkpointed
-to cut the lineage.
+checkpointed once, partitioned by source, and each round's ranks are stored as a
+table, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import BROADCAST_MAX_ROWS
-from payrank.operators.lineage import reliable_checkpoint, union_all
+from payrank.operators.lineage import materialize, reliable_checkpoint, union_all
 
 
 @dataclass
@@ -91,7 +91,7 @@ def pagerank(
     checkpoint); ``start=(k, ranks)`` resumes after a stored round k.
     """
     k = list(keys)
-    persist = persist_round or (lambda _, df: reliable_checkpoint(df))
+    persist = persist_round or (lambda r, df: materialize(df, f"pagerank-round-{r}"))
     wedges, verts = weighted_graph(edge_df, vertex_df, keys)
     base = 1.0 - damping
 

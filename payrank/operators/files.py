@@ -81,3 +81,33 @@ def rename_into(spark: SparkSession, source: str, dest: str) -> None:
     jvm = spark.sparkContext._jvm
     if not fs.rename(s, jvm.org.apache.hadoop.fs.Path(dest)):
         raise IOError(f"could not move {source} to {dest}")
+
+
+def commit_folder(spark: SparkSession, dest: str, write) -> bool:
+    """Write a folder exactly once: skip when ``dest`` is already committed, else
+    call ``write(staging)`` on a new folder beside it and move that into place.
+    Returns whether it was written now."""
+    if exists(spark, f"{dest.rstrip('/')}/_SUCCESS"):
+        return False
+    parent, name = dest.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}.staging/{name}-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    fs, d = _fs(spark, dest)
+    if fs.exists(d):
+        # A folder without _SUCCESS is the remnant of an interrupted attempt; set it aside.
+        history = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}.history")
+        fs.mkdirs(history)
+        fs.rename(d, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(history, f"{name}-{uuid.uuid4().hex[:12]}"))
+    fs.mkdirs(d.getParent())
+    rename_into(spark, staging, dest)
+    return True
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the committed ``batch=<id>`` folders under ``path``."""
+    out = []
+    for folder in list_dirs(spark, path):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("batch=") and exists(spark, f"{folder}/_SUCCESS"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)

@@ -56,7 +56,7 @@ FEATURE_COLUMNS = (
 
 def train(payments: DataFrame, model_path: str) -> PipelineModel:
     """Fit on payments before the split time and save the model."""
-    data = features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp"))
+    data = features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz"))
     stages = [
         StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
@@ -72,7 +72,7 @@ def score(payments: DataFrame, model_path: str) -> DataFrame:
     """Fraud score in [0, 1] for each distinct payment from the split time on,
     using the saved model."""
     model = PipelineModel.load(model_path)
-    data = features(payments).filter(F.col("event_time") >= F.lit(SPLIT_TIME).cast("timestamp"))
+    data = features(payments).filter(F.col("event_time") >= F.lit(SPLIT_TIME).cast("timestamp_ntz"))
     scored = model.transform(data)
     return scored.select("tx_id", vector_to_array("probability")[1].alias("fraud_score"))
 
@@ -82,7 +82,7 @@ def fraud_classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "fraud-model")
     payments = read_table(spark, tables_dir, "payments")
     train(payments, path)
-    data = features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp"))
+    data = features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz"))
     return data.agg(
         F.count(F.lit(1)).alias("n_train"), F.sum("label").cast("long").alias("n_fraud")
     ).withColumn("model_path", F.lit(path))

@@ -3,8 +3,6 @@ merge into a table keyed by tx_id."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +69,10 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: in
     if files.exists(spark, f"{done}/_SUCCESS"):
         return False
     fresh = batch.dropDuplicates(["tx_id"])
-    if files.exists(spark, target) and files.list_dirs(spark, target):
+    if files.committed_batches(spark, target):
         present = spark.read.parquet(target).select("tx_id")
         fresh = fresh.join(present, "tx_id", "left_anti")
-    staging = f"{target.rstrip('/')}.staging/{uuid.uuid4().hex[:12]}"
-    fresh.write.parquet(staging)
-    files.publish(spark, done, lambda p: files.rename_into(spark, staging, p))
-    return True
+    return files.commit_folder(spark, done, lambda p: fresh.write.parquet(p))
 
 
 def upsert(spark: SparkSession, payments: DataFrame, target: str, batch_days: int = 7) -> DataFrame:

@@ -140,7 +140,7 @@ WITH hdr AS (
   SELECT file_name, line_no, {strip_sql('line')} AS record FROM payment_csv_lines WHERE line_no > 1
 ), rec AS (
   SELECT l.file_name, l.line_no, h.names,
-         list_transform(regexp_extract_all(l.record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || l.record, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                      THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
   FROM later l JOIN hdr h USING (file_name)

@@ -17,13 +17,14 @@ from payrank.functions.text import strip_ws
 from payrank.operators.joins import join_small
 
 # One CSV field: a double-quoted run (with doubled quotes inside) or a run without
-# commas, each led by the start of the record or by a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# commas, led by a comma.  The record is searched with a comma put in front, so
+# every field match is non-empty and a leading empty field is not skipped.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(record: Column) -> Column:
     """The fields of one CSV record, with quoting undone."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         inner = f.substr(F.lit(2), F.length(f) - 2)

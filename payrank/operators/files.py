@@ -111,3 +111,8 @@ def committed_batches(spark: SparkSession, path: str) -> list[int]:
         if name.startswith("batch=") and exists(spark, f"{folder}/_SUCCESS"):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
+
+
+def committed_parts(spark: SparkSession, path: str) -> list[str]:
+    """The committed sub-folders (holding _SUCCESS) of ``path``."""
+    return [f for f in list_dirs(spark, path) if exists(spark, f"{f}/_SUCCESS")]

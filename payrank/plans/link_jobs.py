@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrank.operators import graph, links
 from payrank.operators.lineage import reliable_checkpoint
 from payrank.session import scratch_path
+from payrank.sources.pages import latest_fetches
 from payrank.sources.pages import page_snapshot as latest_page_table
 from payrank.sources.pages import write_snapshot
 from payrank.sources.tables import read_table
@@ -17,9 +18,15 @@ def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_snapshot(spark: SparkSession, tables_dir: str, checkpoint: bool = False) -> DataFrame:
-    """The latest fetch of every URL, parsed once into a failure reason and its hrefs."""
-    parsed = links.parse_pages(snapshot(spark, tables_dir))
-    return reliable_checkpoint(parsed) if checkpoint else parsed
+    """The latest fetch of every URL, parsed into a failure reason and its hrefs.
+
+    Fetches are parsed where they are read and only then reduced to the latest per
+    URL, so the shuffle carries href arrays rather than whole page bodies.
+    """
+    fetches = read_table(spark, tables_dir, "web_pages")
+    parsed = links.parse_pages(fetches, carry=("url", "fetch_id", "status", "fetched_at"))
+    latest = latest_fetches(parsed)
+    return reliable_checkpoint(latest) if checkpoint else latest
 
 
 class CorpusGraph:

@@ -3,6 +3,8 @@ merge into a table keyed by tx_id."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,22 +59,22 @@ def payments_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validated.select("tx_id", "copies", "amount_ok", "type_ok", "flag_ok")
 
 
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> bool:
+def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch into the target keyed by tx_id.
 
-    Payments already in the target are left alone and new ones are appended as the
-    folder ``batch=<id>``.  A batch whose folder is committed is skipped, so reruns
-    and restarts change nothing; the folder is written beside the target and moved
-    in only when complete.  Returns whether the batch was written now.
+    Payments already in the target are left alone; the others are appended as a new
+    folder, written beside the target and moved in only when complete.  A rerun or a
+    restart with the same input therefore adds nothing, and rows that arrive later
+    for the same period are still merged.
     """
-    done = f"{target.rstrip('/')}/batch={batch_id}"
-    if files.exists(spark, f"{done}/_SUCCESS"):
-        return False
     fresh = batch.dropDuplicates(["tx_id"])
-    if files.committed_batches(spark, target):
+    if files.committed_parts(spark, target):
         present = spark.read.parquet(target).select("tx_id")
         fresh = fresh.join(present, "tx_id", "left_anti")
-    return files.commit_folder(spark, done, lambda p: fresh.write.parquet(p))
+    if fresh.isEmpty():
+        return
+    name = f"part=b{batch_id}-{uuid.uuid4().hex[:12]}"
+    files.commit_folder(spark, f"{target.rstrip('/')}/{name}", lambda p: fresh.write.parquet(p))
 
 
 def upsert(spark: SparkSession, payments: DataFrame, target: str, batch_days: int = 7) -> DataFrame:
@@ -84,7 +86,9 @@ def upsert(spark: SparkSession, payments: DataFrame, target: str, batch_days: in
     batch_ids = [r[0] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
     for b in batch_ids:
         merge_batch(spark, target, rows.filter(F.col("_batch") == b).drop("_batch"), b)
-    return spark.read.parquet(target).drop("batch")
+    if not files.committed_parts(spark, target):
+        return rows.drop("_batch").filter(F.lit(False))
+    return spark.read.parquet(target).drop("part")
 
 
 def payments_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,3 +160,23 @@ def sampled_class_means(payments: DataFrame, fraction: float = 0.1, seed: int =
         F.count("amount").alias("n_sampled"),
         (F.stddev_samp("amount") / F.sqrt(F.count("amount"))).alias("std_error"),
     ).withColumn("fraction", F.lit(float(fraction)))
+
+
+def flag_rule_quality(payments: DataFrame) -> DataFrame:
+    """How well the old rule's ``flagged`` marks match the fraud label, per raw type,
+    over distinct payments: counts, precision and recall (NULL when undefined)."""
+    distinct = payments.dropDuplicates(["tx_id"])
+    flagged = F.coalesce(F.col("flagged") == F.lit("1"), F.lit(False))
+    fraud = is_fraud("isFraud")
+    counts = distinct.groupBy(raw_type().alias("type")).agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count_if(fraud).alias("fraud_payments"),
+        F.count_if(flagged).alias("flagged_payments"),
+        F.count_if(fraud & flagged).alias("flagged_fraud_payments"),
+    )
+    return counts.withColumns(
+        {
+            "precision": F.try_divide("flagged_fraud_payments", "flagged_payments"),
+            "recall": F.try_divide("flagged_fraud_payments", "fraud_payments"),
+        }
+    )

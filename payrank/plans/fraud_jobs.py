@@ -172,3 +172,22 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_fraud_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class means estimated from a 10% random sample of payments."""
     return fraud.sampled_class_means(payments(spark, tables_dir), fraction=0.1)
+
+
+def flagged_rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the old flagging rule against the fraud label, per type."""
+    return fraud.flag_rule_quality(payments(spark, tables_dir))
+
+
+FLAGGED_RULE_QUALITY_SQL = f"""
+SELECT type, n_payments, fraud_payments, flagged_payments, flagged_fraud_payments,
+       CASE WHEN flagged_payments > 0 THEN flagged_fraud_payments / flagged_payments END AS precision,
+       CASE WHEN fraud_payments > 0 THEN flagged_fraud_payments / fraud_payments END AS recall
+FROM (
+  SELECT coalesce(type, '') AS type, count(*) AS n_payments,
+         count(*) FILTER (WHERE {fraud_sql('isFraud')}) AS fraud_payments,
+         count(*) FILTER (WHERE coalesce(flagged = '1', false)) AS flagged_payments,
+         count(*) FILTER (WHERE {fraud_sql('isFraud')} AND coalesce(flagged = '1', false)) AS flagged_fraud_payments
+  FROM (SELECT DISTINCT ON (tx_id) * FROM payments)
+  GROUP BY 1)
+"""

@@ -70,6 +70,12 @@ def parse_pages(pages: DataFrame, carry: tuple[str, ...] = ("url", "fetch_id", "
     ship_package(spark)
     carry = tuple(dict.fromkeys(("url", "status", *carry)))
     source = pages.select(*carry, "html")
+    if not source.isStreaming:
+        # The pass is CPU-bound Python; a small table read as a few splits is spread
+        # over the cluster first.  Large scans already have enough splits.
+        parallelism = spark.sparkContext.defaultParallelism
+        if source.rdd.getNumPartitions() < parallelism:
+            source = source.repartition(parallelism)
     fields = [source.schema[c] for c in carry]
     schema = T.StructType(
         [*fields, T.StructField("reason", T.StringType()), T.StructField("hrefs", HREF_TYPE)]

@@ -61,7 +61,7 @@ def train(payments: DataFrame, model_path: str) -> PipelineModel:
         StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=11),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=11),
     ]
     model = Pipeline(stages=stages).fit(data)
     model.write().save(model_path)

@@ -19,7 +19,9 @@ PAYMENT_SCHEMA = (
 )
 
 
-def ingest_csv_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def ingest_csv_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Parse arriving CSV lines into the typed table ``<out_dir>/typed`` and the
     bad-amount quarantine ``<out_dir>/quarantine``.
 
@@ -40,7 +42,7 @@ def ingest_csv_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
         files.commit_folder(spark, f"{out}/quarantine/batch={batch_id}",
                             lambda p: stored.filter("bad_amount").write.parquet(p))
 
-    stream = read_landing(spark, landing_dir, CSV_LINE_SCHEMA)
+    stream = read_landing(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch)
     run(stream.writeStream.foreachBatch(handle), checkpoint_dir)
     typed = read_batches(spark, f"{out}/typed")
     if typed is None:
@@ -58,10 +60,12 @@ def _complete_mode(spark, stream_df: DataFrame, out_dir: str, checkpoint_dir: st
     return spark.read.parquet(f"{out_dir.rstrip('/')}/batch={done[-1]}")
 
 
-def fraud_means_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def fraud_means_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Running mean fraudulent and normal amount; the state lives in the checkpoint,
     each batch writes the full current result."""
-    payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA)
+    payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA, files_per_batch)
     means = (
         payments.select(fraud_class("isFraud").alias("class"), parse_decimal("amount").alias("amount"))
         .filter(F.col("amount").isNotNull())
@@ -72,9 +76,11 @@ def fraud_means_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
     return result if result is not None else spark.createDataFrame([], "class string, avg_amount double, n_rows bigint")
 
 
-def fraud_type_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def fraud_type_counts_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> DataFrame:
     """Running fraud count per raw type."""
-    payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA)
+    payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA, files_per_batch)
     counts = payments.filter(is_fraud("isFraud")).groupBy(raw_type().alias("type")).agg(
         F.count(F.lit(1)).alias("fraud_count")
     )
@@ -82,15 +88,17 @@ def fraud_type_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str
     return result if result is not None else spark.createDataFrame([], "type string, fraud_count bigint")
 
 
-def hourly_fraud_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                               lateness: str = "3 days") -> DataFrame:
+def hourly_fraud_counts_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    lateness: str = "3 days",
+) -> DataFrame:
     """Event-time hourly payment and fraud counts.
 
     Rows up to ``lateness`` behind the latest event time seen are accepted; a tx_id
     delivered again within that horizon is dropped, so each payment counts once.
     Batches emit updated windows; the final table holds each window's latest row.
     """
-    payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA)
+    payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA, files_per_batch)
     counts = (
         payments.withColumn("event_time", F.col("event_time").cast("timestamp"))
         .withWatermark("event_time", lateness)

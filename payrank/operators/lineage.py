@@ -34,3 +34,32 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def bucketed(df: DataFrame, columns: list[str], buckets: int, label: str, shuffle: bool = True) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``columns`` in a new folder beside the
+    checkpoints and return the table.
+
+    Two such tables with the same bucket count join on their bucket columns without
+    an exchange on either side, so loop state can be joined with a large invariant
+    (an edge list) round after round without moving the invariant.  Size estimates
+    come from the files.  ``shuffle=False`` skips the repartition when ``df`` is
+    already hash-partitioned by ``columns``.
+    """
+    import uuid
+
+    from payrank.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    name = f"payrank_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    source = df.repartition(buckets, *columns) if shuffle else df
+    try:
+        source.write.bucketBy(buckets, *columns).sortBy(*columns).option("path", path).saveAsTable(name)
+    except Exception as exc:
+        if "saveAsTable" in str(exc) or "catalog" in str(exc).lower() or "metastore" in str(exc).lower():
+            # A session whose catalog cannot hold tables keeps the loop state as
+            # reliable checkpoints instead (same results, the join then shuffles).
+            return reliable_checkpoint(source)
+        raise
+    return spark.table(name)

@@ -7,10 +7,13 @@ Ranks start at 1.0 and therefore sum to N.
 
 The graph may hold many independent graphs at once, told apart by ``keys`` (a seed
 set, a refresh run): every join and aggregation includes the keys, so all graphs
-advance in the same Spark jobs.  Per round there is one shuffle of rank
-contributions (combined map-side per target); the weighted edges are built and
-checkpointed once, partitioned by source, and each round's ranks are stored as a
-table, which cuts the lineage.
+advance in the same Spark jobs.  Per round, each vertex's own row and the
+contributions sent along its in-edges are unioned and aggregated by url, so the
+inflow sum and the rank update share one shuffle (contributions combined
+map-side).  The weighted edges are built and stored once as a table
+bucketed by source; each round's ranks are stored as a table bucketed by url with
+the same bucket count, which cuts the lineage and lets the next round join ranks and
+edges without moving either: the edge list is never shuffled after it is built.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import BROADCAST_MAX_ROWS
-from payrank.operators.lineage import materialize, reliable_checkpoint, union_all
+from payrank.operators.lineage import bucketed, materialize, reliable_checkpoint, union_all
 
 
 @dataclass
@@ -34,7 +37,7 @@ class PageRankResult:
 
 def weighted_graph(edge_df: DataFrame, vertex_df: DataFrame, keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Weighted distinct edges (w = multiplicity / out-degree) and the vertex table
-    with a dangling flag, both checkpointed and partitioned for the rounds."""
+    with a dangling flag, stored as tables bucketed by source and by url."""
     k = list(keys)
     parts = int(edge_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = edge_df.groupBy(*k, "src").agg(F.count(F.lit(1)).alias("out_degree"))
@@ -43,20 +46,35 @@ def weighted_graph(edge_df: DataFrame, vertex_df: DataFrame, keys: tuple[str, ..
         .agg(F.count(F.lit(1)).alias("m"))
         .join(out, [*k, "src"])
         .select(*k, "src", "dst", (F.col("m") / F.col("out_degree")).alias("w"))
-        .repartition(parts, *k, "src")
     )
     verts = (
         vertex_df.select(*k, "url")
         .join(out.withColumnRenamed("src", "url"), [*k, "url"], "left")
         .select(*k, "url", F.col("out_degree").isNull().alias("dangling"))
-        .repartition(parts, *k, "url")
     )
-    return reliable_checkpoint(wedges), reliable_checkpoint(verts)
+    return bucketed(wedges, [*k, "src"], parts, "pagerank-edges"), bucketed(verts, [*k, "url"], parts, "pagerank-vertices")
 
 
-def _inflow(wedges: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
-    sent = wedges.join(ranks.select(*keys, F.col("url").alias("src"), "rank"), [*keys, "src"])
-    return sent.groupBy(*keys, F.col("dst").alias("url")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+def _merged_inflow(wedges: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
+    """Each vertex with its previous rank, dangling flag and summed inflow.
+
+    The vertex's own row and the contributions sent along its in-edges are unioned
+    and aggregated by url in one shuffle; contributions are combined map-side.
+    """
+    sent = wedges.join(ranks.select(*keys, F.col("url").alias("src"), "rank"), [*keys, "src"]).select(
+        *keys,
+        F.col("dst").alias("url"),
+        F.lit(None).cast("boolean").alias("dangling"),
+        F.lit(None).cast("double").alias("prev_rank"),
+        (F.col("rank") * F.col("w")).alias("flow"),
+    )
+    own = ranks.select(*keys, "url", "dangling", F.col("rank").alias("prev_rank"), F.lit(0.0).alias("flow"))
+    return (
+        own.unionByName(sent)
+        .groupBy(*keys, "url")
+        .agg(F.max("dangling").alias("dangling"), F.max("prev_rank").alias("prev_rank"), F.sum("flow").alias("inflow"))
+        .filter(F.col("prev_rank").isNotNull())
+    )
 
 
 def _round_stats(ranks: DataFrame, keys: list[str], round_no: int) -> DataFrame:
@@ -91,7 +109,10 @@ def pagerank(
     checkpoint); ``start=(k, ranks)`` resumes after a stored round k.
     """
     k = list(keys)
-    persist = persist_round or (lambda r, df: materialize(df, f"pagerank-round-{r}"))
+    parts = int(edge_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each round's ranks leave an aggregation by (keys, url), so they are written to
+    # their buckets without another shuffle.
+    persist = persist_round or (lambda r, df: bucketed(df, [*k, "url"], parts, f"pagerank-ranks-{r}", shuffle=False))
     wedges, verts = weighted_graph(edge_df, vertex_df, keys)
     base = 1.0 - damping
 
@@ -122,13 +143,13 @@ def pagerank(
         if not k and n_total == 0:
             break
         round_no += 1
-        joined = ranks.select(*k, "url", "dangling", F.col("rank").alias("prev_rank")).join(
-            _inflow(wedges, ranks, k), [*k, "url"], "left"
-        )
-        flow = F.coalesce(F.col("inflow"), F.lit(0.0))
+        joined = _merged_inflow(wedges, ranks, k)
+        flow = F.col("inflow")
         if k:
             mass = ranks.filter("dangling").groupBy(*k).agg(F.sum("rank").alias("mass"))
-            g = groups.join(mass, k, "left")
+            # One row per graph, stored so that its size estimate comes from its file
+            # rather than from the ranks it was computed from.
+            g = materialize(groups.join(mass, k, "left"), f"pagerank-groups-{round_no}")
             joined = joined.join(F.broadcast(g) if small_groups else g, k, "left")
             new_rank = F.lit(base) + damping * flow + damping * F.coalesce(F.col("mass"), F.lit(0.0)) / F.col("n")
             if group_iterations is not None:

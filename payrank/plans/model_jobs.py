@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from payrank.functions.amounts import is_fraud, parse_decimal
 from payrank.functions.text import strip_ws
+from payrank.operators.lineage import materialize
 from payrank.session import scratch_path
 from payrank.sources.tables import read_table
 
@@ -55,8 +56,13 @@ FEATURE_COLUMNS = (
 
 
 def train(payments: DataFrame, model_path: str) -> PipelineModel:
-    """Fit on payments before the split time and save the model."""
-    data = features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz"))
+    """Fit on payments before the split time and save the model.
+
+    The training features are stored once as a table, so the model stages do not
+    each recompute the replay removal and parsing."""
+    data = materialize(
+        features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz")), "fraud-train"
+    )
     stages = [
         StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),

@@ -3,6 +3,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from payrank.functions.amounts import is_fraud
 from payrank.plans import model_jobs, payments_jobs
 from payrank.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def test_fraud_scores_auc(spark, sf_dir, tmp_dir):
     path = os.path.join(tmp_dir, "model")
     model_jobs.train(payments, path)
     scores = model_jobs.score(payments, path)
-    labels = payments.dropDuplicates(["tx_id"]).select("tx_id", (F.col("isFraud") == "1").cast("double").alias("label"))
+    labels = payments.dropDuplicates(["tx_id"]).select("tx_id", is_fraud("isFraud").cast("double").alias("label"))
     joined = scores.join(labels, "tx_id")
     assert joined.count() == scores.select("tx_id").distinct().count()
     assert joined.filter("label = 1").count() >= 20

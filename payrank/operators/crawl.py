@@ -3,9 +3,9 @@
 Seeds are level 1.  Every URL at level L is expanded: its links come from the link
 table (none when the page is not stored or failed; it is still expanded), and each
 target without a level gets level L + 1.  A URL keeps the smallest level it reaches.
-Each level is one join with the link table and one anti join with the levels already
-assigned; the frontier and the assigned levels stay distributed, and each new level
-is checkpointed.
+Each level is one join with the link table (stored once, bucketed by page, so only
+the frontier moves) and one anti join with the levels already assigned; the frontier
+and the assigned levels stay distributed, and each new level is checkpointed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.operators.lineage import reliable_checkpoint, union_all
+from payrank.operators.lineage import bucketed, reliable_checkpoint, union_all
 
 
 def reach(
@@ -45,7 +45,10 @@ def reach(
     levels = [reliable_checkpoint(level1)]
     frontier = levels[0]
     level = 1
-    page_links = links.select(*page_keys, "url", "dst")
+    # The link table is stored once, bucketed by page; each level then moves only
+    # the frontier to it.
+    parts = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    page_links = bucketed(links.select(*page_keys, "url", "dst"), [*page_keys, "url"], parts, "crawl-links")
     while top is None or level < top:
         expanding = frontier.filter(F.col(limit_col) > level) if limit_col else frontier
         targets = (

@@ -79,3 +79,65 @@ def test_pagerank_matches_loops(spark, sf_dir, brute):
     for v, x in brute["ranks"].items():
         assert abs(got[v] - x) < 1e-9
     assert abs(sum(got.values()) - len(got)) < 1e-6
+
+
+def test_dangling_adjacency_and_hosts(spark, sf_dir, brute):
+    out = brute["out"]
+    got = {r["url"]: r["stored"] for r in link_jobs.dangling_pages(spark, sf_dir).collect()}
+    assert got == {v: v in brute["latest"] for v in brute["vertices"] if out[v] == 0}
+    adj = {r["url"]: (r["links"], r["out_degree"]) for r in link_jobs.link_graph_adjacency(spark, sf_dir).collect()}
+    want = defaultdict(list)
+    for s, d in brute["edges"]:
+        want[s].append(d)
+    assert adj == {v: (want.get(v, []), len(want.get(v, []))) for v in brute["vertices"]}
+
+    def host(u):
+        rest = u.split("://", 1)[1] if "://" in u else ""
+        for ch in "/?#":
+            rest = rest.split(ch, 1)[0]
+        return rest
+
+    hosts = Counter((host(s), host(d)) for s, d in brute["edges"])
+    got_hosts = {(r["src_host"], r["dst_host"]): r["n_edges"] for r in link_jobs.host_link_counts(spark, sf_dir).collect()}
+    assert got_hosts == dict(hosts)
+
+
+def test_inflow_and_first_round(spark, sf_dir, brute):
+    out = brute["out"]
+    inflow = defaultdict(float)
+    for s, d in brute["edges"]:
+        inflow[d] += 1.0 / out[s]
+    got = {r["url"]: r["inflow"] for r in rank_jobs.pagerank_inflow(spark, sf_dir).collect()}
+    assert set(got) == set(inflow) and all(abs(got[u] - inflow[u]) < 1e-9 for u in got)
+    n = len(brute["vertices"])
+    mass = sum(1.0 for v in brute["vertices"] if out[v] == 0)
+    step = {r["url"]: r["rank"] for r in rank_jobs.pagerank_step(spark, sf_dir).collect()}
+    assert all(abs(step[v] - (0.15 + 0.85 * inflow[v] + 0.85 * mass / n)) < 1e-9 for v in brute["vertices"])
+
+
+def test_fetch_errors_and_closure(spark, sf_dir, brute):
+    got = {r["url"] for r in link_jobs.page_fetch_errors(spark, sf_dir).collect()}
+    assert got == brute["failed"]
+    links = defaultdict(list)
+    for s, d in brute["edges"]:
+        links[s].append(d)
+    seeds = defaultdict(set)
+    for r in pq.read_table(os.path.join(sf_dir, "crawl_seeds.parquet")).to_pylist():
+        seeds[r["seed_set"]].add(r["url"])
+    want = {}
+    for name, urls in seeds.items():
+        level = {u: 1 for u in urls}
+        frontier = list(urls)
+        while frontier:
+            nxt = []
+            for u in frontier:
+                for d in links.get(u, []):
+                    if d not in level:
+                        level[d] = level[u] + 1
+                        nxt.append(d)
+            frontier = nxt
+        want.update({(name, u): lv for u, lv in level.items()})
+    got = {(r["seed_set"], r["url"]): r["level"] for r in rank_jobs.reachable_closure(spark, sf_dir).collect()}
+    assert got == want
+    step = {(r["seed_set"], r["url"]) for r in rank_jobs.crawl_frontier_step(spark, sf_dir).collect()}
+    assert step == {k for k, lv in want.items() if lv == 2}

@@ -55,7 +55,7 @@ def bucketed(df: DataFrame, columns: list[str], buckets: int, label: str, shuffl
     name = f"payrank_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     source = df.repartition(buckets, *columns) if shuffle else df
     try:
-        source.write.bucketBy(buckets, *columns).sortBy(*columns).option("path", path).saveAsTable(name)
+        source.write.bucketBy(buckets, *columns).option("path", path).saveAsTable(name)
     except Exception as exc:
         if "saveAsTable" in str(exc) or "catalog" in str(exc).lower() or "metastore" in str(exc).lower():
             # A session whose catalog cannot hold tables keeps the loop state as

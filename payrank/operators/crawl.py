@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.operators.lineage import bucketed, reliable_checkpoint, union_all
+from payrank.operators.lineage import bucket_count, bucketed, reliable_checkpoint, union_all
 
 
 def reach(
@@ -47,8 +47,8 @@ def reach(
     level = 1
     # The link table is stored once, bucketed by page; each level then moves only
     # the frontier to it.
-    parts = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    page_links = bucketed(links.select(*page_keys, "url", "dst"), [*page_keys, "url"], parts, "crawl-links")
+    page_links = links.select(*page_keys, "url", "dst")
+    page_links = bucketed(page_links, [*page_keys, "url"], bucket_count(page_links), "crawl-links")
     while top is None or level < top:
         expanding = frontier.filter(F.col(limit_col) > level) if limit_col else frontier
         targets = (

@@ -63,3 +63,15 @@ def bucketed(df: DataFrame, columns: list[str], buckets: int, label: str, shuffl
             return reliable_checkpoint(source)
         raise
     return spark.table(name)
+
+
+# Rows of loop state per bucket that keep a bucket's task around a minute of work.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for a table of ``df``'s size: one per ``rows_per_bucket`` rows, at
+    least one and at most the session's shuffle partitions."""
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    return max(1, min(limit, -(-rows // rows_per_bucket)))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.operators.joins import BROADCAST_MAX_ROWS
-from payrank.operators.lineage import bucketed, reliable_checkpoint, union_all
+from payrank.operators.lineage import bucket_count, bucketed, reliable_checkpoint, union_all
 
 
 @dataclass
@@ -35,11 +35,14 @@ class PageRankResult:
     n_rounds: int
 
 
-def weighted_graph(edge_df: DataFrame, vertex_df: DataFrame, keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def weighted_graph(
+    edge_df: DataFrame, vertex_df: DataFrame, keys: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, int]:
     """Weighted distinct edges (w = multiplicity / out-degree) and the vertex table
-    with a dangling flag, stored as tables bucketed by source and by url."""
+    with a dangling flag, stored as tables bucketed by source and by url, and their
+    bucket count (sized from the edge count)."""
     k = list(keys)
-    parts = int(edge_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = bucket_count(edge_df)
     out = edge_df.groupBy(*k, "src").agg(F.count(F.lit(1)).alias("out_degree"))
     wedges = (
         edge_df.groupBy(*k, "src", "dst")
@@ -52,7 +55,11 @@ def weighted_graph(edge_df: DataFrame, vertex_df: DataFrame, keys: tuple[str, ..
         .join(out.withColumnRenamed("src", "url"), [*k, "url"], "left")
         .select(*k, "url", F.col("out_degree").isNull().alias("dangling"))
     )
-    return bucketed(wedges, [*k, "src"], parts, "pagerank-edges"), bucketed(verts, [*k, "url"], parts, "pagerank-vertices")
+    return (
+        bucketed(wedges, [*k, "src"], parts, "pagerank-edges"),
+        bucketed(verts, [*k, "url"], parts, "pagerank-vertices"),
+        parts,
+    )
 
 
 def _merged_inflow(wedges: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,11 +116,10 @@ def pagerank(
     checkpoint); ``start=(k, ranks)`` resumes after a stored round k.
     """
     k = list(keys)
-    parts = int(edge_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wedges, verts, parts = weighted_graph(edge_df, vertex_df, keys)
     # Each round's ranks leave an aggregation by (keys, url), so they are written to
     # their buckets without another shuffle.
     persist = persist_round or (lambda r, df: bucketed(df, [*k, "url"], parts, f"pagerank-ranks-{r}", shuffle=False))
-    wedges, verts = weighted_graph(edge_df, vertex_df, keys)
     base = 1.0 - damping
 
     if k:

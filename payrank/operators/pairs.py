@@ -79,4 +79,4 @@ def amount_mean_lines(pairs: DataFrame) -> DataFrame:
 
 def write_ordered_lines(lines: DataFrame, path: str) -> None:
     """Write a bounded set of numbered lines as one text file, in position order."""
-    lines.coalesce(1).sortWithinPartitions("position").select("line").write.mode("overwrite").text(path)
+    lines.coalesce(1).sortWithinPartitions("position").select("line").write.mode("errorifexists").text(path)

@@ -38,9 +38,9 @@ def ingest_csv_lines(lines: DataFrame, typed_path: str, quarantine_path: str) ->
     """Parse every file by its own header, write the typed rows as a table and the
     bad-amount rows (with file and line) to a quarantine table."""
     typed = typed_records(lines)
-    typed.write.mode("overwrite").parquet(typed_path)
+    typed.write.mode("errorifexists").parquet(typed_path)
     stored = typed.sparkSession.read.parquet(typed_path)
-    stored.filter("bad_amount").write.mode("overwrite").parquet(quarantine_path)
+    stored.filter("bad_amount").write.mode("errorifexists").parquet(quarantine_path)
     return stored
 
 
@@ -114,7 +114,7 @@ def type_pair_lines(lines: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as text files, one line per row, in file order."""
-    lines.sortWithinPartitions("file_name", "line_no").select("line").write.mode("overwrite").text(path)
+    lines.sortWithinPartitions("file_name", "line_no").select("line").write.mode("errorifexists").text(path)
 
 
 def amount_pairs_emit(spark: SparkSession, tables_dir: str) -> DataFrame:

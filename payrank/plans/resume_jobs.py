@@ -37,8 +37,9 @@ def resumable_pagerank(spark: SparkSession, tables_dir: str, state_dir: str,
     done = last_saved_round(spark, state_dir, iterations)
 
     def save(k: int, ranks: DataFrame) -> DataFrame:
+        # Committed by a move; the remnant of an interrupted save is set aside.
         path = f"{state_dir.rstrip('/')}/round={k:04d}"
-        ranks.write.mode("overwrite").parquet(path)
+        files.commit_folder(spark, path, lambda p: ranks.write.parquet(p))
         return spark.read.parquet(path)
 
     start = None

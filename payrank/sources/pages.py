@@ -25,4 +25,4 @@ def page_snapshot(web_pages: DataFrame) -> DataFrame:
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Write the snapshot as a table clustered by url."""
-    snapshot.repartition("url").sortWithinPartitions("url").write.mode("overwrite").parquet(path)
+    snapshot.repartition("url").sortWithinPartitions("url").write.mode("errorifexists").parquet(path)

@@ -29,4 +29,4 @@ def read_pair_text(spark, path: str) -> DataFrame:
 
 def write_pair_text(pairs: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
     """Write one ``key<TAB>value`` line per row as text files."""
-    pairs.select(F.concat_ws("\t", key, value).alias("value")).write.mode("overwrite").text(path)
+    pairs.select(F.concat_ws("\t", key, value).alias("value")).write.mode("errorifexists").text(path)

@@ -30,3 +30,49 @@ def test_python_only_in_link_pass(spark, sf_dir):
 def test_top_pages_use_limited_sort(spark, sf_dir):
     plan = _plan(rank_jobs.pagerank_top_pages(spark, sf_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def _capture(monkeypatch, module, name, plans, which):
+    original = getattr(module, name)
+    calls = [0]
+
+    def wrapped(df, *args, **kwargs):
+        calls[0] += 1
+        if calls[0] == which:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return original(df, *args, **kwargs)
+
+    monkeypatch.setattr(module, name, wrapped)
+
+
+def test_pagerank_round_moves_no_edges(spark, sf_dir, monkeypatch):
+    import payrank.operators.pagerank as pr
+
+    plans = []
+    # Edge table, vertex table, then round 1's ranks.
+    _capture(monkeypatch, pr, "bucketed", plans, 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rank_jobs.pagerank_step(spark, sf_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = plans[0]
+    assert "Bucketed: true" in plan and "pagerank_edges" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_crawl_level_moves_only_the_frontier(spark, sf_dir, monkeypatch):
+    import payrank.operators.crawl as cr
+
+    plans = []
+    _capture(monkeypatch, cr, "reliable_checkpoint", plans, 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rank_jobs.reachable_pages(spark, sf_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = plans[0]
+    scan = [line for line in plan.splitlines() if "crawl_links" in line]
+    assert scan and "Bucketed: true" in scan[0]
+    below_scan = plan.split("crawl_links")[0].splitlines()[-1]
+    assert "Exchange" not in below_scan

@@ -43,7 +43,7 @@ def ingest_csv_stream(
                             lambda p: stored.filter("bad_amount").write.parquet(p))
 
     stream = read_landing(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch)
-    run(stream.writeStream.foreachBatch(handle), checkpoint_dir)
+    run(spark, stream.writeStream.foreachBatch(handle), checkpoint_dir)
     typed = read_batches(spark, f"{out}/typed")
     if typed is None:
         return spark.createDataFrame([], "file_name string, line_no int, type string, amount double, "
@@ -53,7 +53,7 @@ def ingest_csv_stream(
 
 def _complete_mode(spark, stream_df: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame | None:
     handler = batch_writer(spark, out_dir, lambda df, _, p: df.write.parquet(p))
-    run(stream_df.writeStream.outputMode("complete").foreachBatch(handler), checkpoint_dir)
+    run(spark, stream_df.writeStream.outputMode("complete").foreachBatch(handler), checkpoint_dir)
     done = files.committed_batches(spark, out_dir)
     if not done:
         return None
@@ -108,7 +108,7 @@ def hourly_fraud_counts_stream(
         .select(F.col("w.start").alias("window_start"), "n_payments", "fraud_payments")
     )
     handler = batch_writer(spark, out_dir, lambda df, _, p: df.write.parquet(p))
-    run(counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint_dir)
+    run(spark, counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint_dir)
     rows = read_batches(spark, out_dir)
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, n_payments bigint, fraud_payments bigint")

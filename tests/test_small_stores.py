@@ -48,3 +48,36 @@ def test_latest_pages_stream_keeps_newest(spark, tmp_dir):
     assert got == {"https://a.example/": 3, "https://b.example/": 5, "https://c.example/": 6}
     again = pages_stream.latest_pages_stream(spark, landing, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt"))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
+
+
+PAY_SCHEMA = (
+    "tx_id bigint, step int, event_time timestamp_ntz, ingested_at timestamp_ntz, type string, amount string, "
+    "payer string, payer_balance_before string, payer_balance_after string, payee string, "
+    "payee_balance_before string, payee_balance_after string, isFraud string, flagged string"
+)
+
+
+def _pay(tx, event, ingested, fraud="0"):
+    return (tx, 1, event, ingested, "TRANSFER", "10.00", "C1", None, None, "C2", None, None, fraud, "0")
+
+
+def test_hourly_stream_counts_replays_once_and_keeps_late_rows(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    # Made-up payments: tx 2 is replayed in the next file, tx 4 arrives two days late.
+    files = [
+        [_pay(1, _ts(5, 10, 5), _ts(5, 10, 6)), _pay(2, _ts(5, 10, 30), _ts(5, 10, 31), "1")],
+        [_pay(2, _ts(5, 10, 30), _ts(6, 1)), _pay(3, _ts(7, 9), _ts(7, 9, 1))],
+        [_pay(4, _ts(5, 10, 45), _ts(7, 11), "1"), _pay(5, _ts(7, 9, 30), _ts(7, 12))],
+    ]
+    for i, rows in enumerate(files):
+        stage = os.path.join(tmp_dir, f"stage-{i}")
+        spark.createDataFrame(rows, PAY_SCHEMA).coalesce(1).write.parquet(stage)
+        part = [f for f in os.listdir(stage) if f.startswith("part-")][0]
+        os.makedirs(landing, exist_ok=True)
+        os.rename(os.path.join(stage, part), os.path.join(landing, f"arrival-{i:03d}.parquet"))
+    from payrank.streaming import payments_stream
+
+    out = payments_stream.hourly_fraud_counts_stream(
+        spark, landing, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt"))
+    got = {r["window_start"].replace(tzinfo=None): (r["n_payments"], r["fraud_payments"]) for r in out.collect()}
+    assert got == {_ts(5, 10): (3, 2), _ts(7, 9): (2, 0)}

@@ -81,3 +81,30 @@ def test_hourly_stream_counts_replays_once_and_keeps_late_rows(spark, tmp_dir):
         spark, landing, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt"))
     got = {r["window_start"].replace(tzinfo=None): (r["n_payments"], r["fraud_payments"]) for r in out.collect()}
     assert got == {_ts(5, 10): (3, 2), _ts(7, 9): (2, 0)}
+
+
+def test_csv_stream_uses_headers_from_earlier_batches(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    schema = "line_id bigint, file_name string, line_no int, line string"
+    # Made-up landed lines: file b's header arrives one batch before its records.
+    files = [
+        [(1, "a.csv", 1, "type,amount,isFraud"), (2, "a.csv", 2, "TRANSFER,5,1"), (3, "b.csv", 1, "isFraud,amount,type")],
+        [(4, "b.csv", 2, "0, 7 ,PAYMENT"), (5, "b.csv", 3, "1,bad,DEBIT"), (6, "a.csv", 3, "  ")],
+    ]
+    for i, rows in enumerate(files):
+        stage = os.path.join(tmp_dir, f"stage-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(stage)
+        part = [f for f in os.listdir(stage) if f.startswith("part-")][0]
+        os.makedirs(landing, exist_ok=True)
+        os.rename(os.path.join(stage, part), os.path.join(landing, f"arrival-{i:03d}.parquet"))
+    from payrank.streaming import payments_stream
+
+    out_dir = os.path.join(tmp_dir, "out")
+    typed = payments_stream.ingest_csv_stream(spark, landing, out_dir, os.path.join(tmp_dir, "ckpt"))
+    got = {(r["file_name"], r["line_no"]): (r["type"], r["amount"], r["is_fraud"], r["bad_amount"]) for r in typed.collect()}
+    assert got == {
+        ("a.csv", 2): ("TRANSFER", 5.0, True, False),
+        ("b.csv", 2): ("PAYMENT", 7.0, False, False),
+        ("b.csv", 3): ("DEBIT", None, True, True),
+    }
+    assert [(r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{out_dir}/quarantine").collect()] == [("b.csv", 3)]

@@ -141,3 +141,20 @@ def test_fetch_errors_and_closure(spark, sf_dir, brute):
     assert got == want
     step = {(r["seed_set"], r["url"]) for r in rank_jobs.crawl_frontier_step(spark, sf_dir).collect()}
     assert step == {k for k, lv in want.items() if lv == 2}
+
+
+def test_converged_ranks_near_fixed_point(spark, sf_dir, brute):
+    out = brute["out"]
+    vertices = brute["vertices"]
+    n = len(vertices)
+    ranks = {v: 1.0 for v in vertices}
+    for _ in range(400):
+        mass = sum(ranks[v] for v in vertices if out[v] == 0)
+        inflow = defaultdict(float)
+        for s, d in brute["edges"]:
+            inflow[d] += ranks[s] / out[s]
+        ranks = {v: 0.15 + 0.85 * inflow[v] + 0.85 * mass / n for v in vertices}
+    got = {r["url"]: r["rank"] for r in rank_jobs.pagerank_converged(spark, sf_dir).collect()}
+    assert set(got) == set(ranks)
+    assert all(abs(got[v] - ranks[v]) <= 1e-4 * ranks[v] for v in vertices)
+    assert abs(sum(got.values()) - n) < 1e-6 * n

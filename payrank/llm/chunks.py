@@ -21,10 +21,10 @@ BUCKET_VALUES = 1 << 18
 
 
 def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """docs(doc_id, text) with a chunk number, dealt out by it, and the corpus size in bytes."""
+    """docs(doc_id, text, ...) with a chunk number, dealt out by it, and the corpus size in bytes."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(size // chunk_bytes + 1)).cast("long")
-    return docs.select("doc_id", "text", chunk.alias("chunk")).repartition("chunk"), size
+    return docs.withColumn("chunk", chunk).repartition("chunk"), size
 
 
 def buckets_for(values: int) -> int:

@@ -39,7 +39,7 @@ def drop_repeats(docs: DataFrame, window: int = 20, first_length: int = 5) -> Da
     if lengths[-1] != window:
         raise ValueError("window must be first_length times a power of two")
     ship_package(docs.sparkSession)
-    chunks, size = in_chunks(docs)
+    chunks, size = in_chunks(docs.select("doc_id", "text"))
     n_buckets = buckets_for(size // 40)
     repeated = None
     for shorter, length in zip([None, *lengths], lengths, strict=False):

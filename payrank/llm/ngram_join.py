@@ -129,7 +129,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     pairs = groups.join(blocks, "leader").withColumn("own", own).select(
         "leader", "class_id", F.explode(F.expr(
             "transform(sequence(0, blocks - 1), b -> struct(least(own, b) as low, greatest(own, b) as high))")).alias("pair"))
-    texts = pairs.join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
+    # merged at every size: both sides grow with the corpus
+    texts = pairs.hint("merge").join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = np.array(table["class_id"].to_pylist(), np.int64)

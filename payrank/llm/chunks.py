@@ -36,7 +36,7 @@ def to_buckets(chunk: int, hashes: np.ndarray, n_buckets: int, **columns: np.nda
     bucket = hashes % np.uint64(n_buckets)
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
-    cuts = [*first[1:], len(hashes)]
+    cuts = [*first[1:], len(hashes)][:len(first)]
     packed = {"hashes": hashes, **columns}
     return pa.table({
         "bucket": pa.array(found.astype(np.int64)),
@@ -62,7 +62,7 @@ def answer(sent: DataFrame, compare: Callable[..., tuple[np.ndarray, ...]], colu
         kept = np.flatnonzero(mask)
         kept = kept[np.argsort(owner[kept], kind="stable")]
         chunks, first = np.unique(owner[kept], return_index=True)
-        cuts = [*first[1:], len(kept)]
+        cuts = [*first[1:], len(kept)][:len(first)]
         return pa.table({"chunk": pa.array(chunks.astype(np.int64)), **{
             name: pa.array([values[kept[a:b]].tobytes() for a, b in zip(first, cuts, strict=True)], pa.binary())
             for name, values in zip(["hashes", *answers], [parts[0], *found], strict=True)}})

@@ -25,6 +25,8 @@ CLASSES, TAILS = 64, 16
 END_CLASS = CLASSES - 1
 END_HASH = np.uint64(1)
 FEATURES = 1 << 13
+#: Features that are active in every context.
+KINDS = 7
 SMOOTHING = 0.1
 
 
@@ -96,8 +98,12 @@ def frequent_words(texts: DataFrame, share: float = 1 / 4096) -> np.ndarray:
     return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
 
 
-def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, rate: float = 0.5) -> np.ndarray:
-    """Feature weights, from gradient steps over the counts of all contexts in texts(text)."""
+def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float = 2.0) -> np.ndarray:
+    """Feature weights, from gradient steps over the counts of all contexts in texts(text).
+
+    Each weight's step is scaled by how often its feature and class occur; the prior, in
+    tokens, holds back weights of rare features.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -109,33 +115,40 @@ def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, rate: float
     seen = texts.select("text").mapInArrow(count, "seen long, n long").groupBy("seen").agg(F.sum("n").alias("n"))
     # at most 64^4 rows; sorted, so that a context's classes come in one batch
     seen = stored(seen.repartitionByRange(6, "seen").sortWithinPartitions("seen"), "contexts")
-    total = seen.agg(F.sum("n")).first()[0] or 1
     weights = np.zeros((FEATURES, CLASSES), np.float32)
-    squares = np.full_like(weights, 1e-8)
+    step = np.zeros_like(weights)
     for _ in range(rounds):
-        gradient = np.zeros_like(weights)
-        for row in seen.mapInArrow(_gradient_work(weights), "gradient binary").collect():
+        gradient, features, classes = np.zeros_like(weights), np.zeros(FEATURES), np.zeros(CLASSES)
+        for row in seen.mapInArrow(_gradient_work(weights), "gradient binary, features binary, classes binary").collect():
             gradient += np.frombuffer(row["gradient"], np.float32).reshape(weights.shape)
-        gradient /= total
-        squares += gradient**2
-        weights = weights + rate * gradient / np.sqrt(squares)
+            features += np.frombuffer(row["features"])
+            classes += np.frombuffer(row["classes"])
+        shares = classes / max(1.0, classes.sum())
+        curvature = KINDS * features[:, None] * shares[None, :] + prior
+        step = 0.7 * step + (gradient - prior * weights) / curvature  # keeps some of its speed
+        weights = (weights + step).astype(np.float32)
     return weights
 
 
 def _gradient_work(weights: np.ndarray):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient = np.zeros_like(weights)
+        gradient, seen_features, seen_classes = np.zeros_like(weights), np.zeros(FEATURES), np.zeros(CLASSES)
         for batch in batches:
             seen, n = batch["seen"].to_numpy(), batch["n"].to_numpy()
             context, back = np.unique(seen // CLASSES, return_inverse=True)
             wanted = np.bincount(back * CLASSES + seen % CLASSES, weights=n, minlength=len(context) * CLASSES)
             wanted = wanted.reshape(-1, CLASSES)
-            missing = (wanted - wanted.sum(axis=1, keepdims=True) * np.exp(_log_shares(context, weights))).astype(np.float32)
+            counts = wanted.sum(axis=1)
+            seen_classes += wanted.sum(axis=0)
+            missing = (wanted - counts[:, None] * np.exp(_log_shares(context, weights))).astype(np.float32)
             for column in _feature_ids(context).T:
                 order = np.argsort(column, kind="stable")
                 features, first = np.unique(column[order], return_index=True)
                 gradient[features] += np.add.reduceat(missing[order], first)
-        yield pa.RecordBatch.from_arrays([pa.array([gradient.tobytes()], pa.binary())], ["gradient"])
+                seen_features[features] += np.add.reduceat(counts[order], first)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x.tobytes()], pa.binary()) for x in (gradient, seen_features, seen_classes)],
+            ["gradient", "features", "classes"])
     return work
 
 

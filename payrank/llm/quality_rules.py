@@ -87,7 +87,7 @@ def with_votes(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return measures.withColumn("votes", F.concat(*letters))
 
 
-def posterior_by_pattern(counts: Mapping[str, int], prior_good: float = 0.9, false_alarm: float = 0.01,
+def posterior_by_pattern(counts: Mapping[str, int], prior_good: float = 0.9, false_alarm: float = 0.001,
                          rounds: int = 200, tolerance: float = 1e-7) -> dict[str, float]:
     """Probability of "good" for each vote pattern, by expectation-maximisation.
 
@@ -97,7 +97,7 @@ def posterior_by_pattern(counts: Mapping[str, int], prior_good: float = 0.9, fal
     """
     n_rules = max(map(len, counts), default=0)
     good_rates = [{"g": 0.9 - false_alarm, "b": false_alarm, "a": 0.1}] * n_rules
-    bad_rates = [{"g": 0.6, "b": 0.3, "a": 0.1}] * n_rules
+    bad_rates = [{"g": 0.8, "b": 0.1, "a": 0.1}] * n_rules
     posterior: dict[str, float] = {}
     for _ in range(rounds):
         for votes in counts:

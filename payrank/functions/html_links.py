@@ -21,6 +21,13 @@ class _AnchorHrefs(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.hrefs: list[str] = []
 
+    def parse_marked_section(self, i, report=1):
+        # '<![x[' or '<![ if ]>': an unknown section is a comment up to the next '>'.
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return

@@ -54,14 +54,7 @@ def bucketed(df: DataFrame, columns: list[str], buckets: int, label: str, shuffl
     path = scratch_path(spark, label)
     name = f"payrank_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     source = df.repartition(buckets, *columns) if shuffle else df
-    try:
-        source.write.bucketBy(buckets, *columns).option("path", path).saveAsTable(name)
-    except Exception as exc:
-        if "saveAsTable" in str(exc) or "catalog" in str(exc).lower() or "metastore" in str(exc).lower():
-            # A session whose catalog cannot hold tables keeps the loop state as
-            # reliable checkpoints instead (same results, the join then shuffles).
-            return reliable_checkpoint(source)
-        raise
+    source.write.bucketBy(buckets, *columns).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
@@ -70,8 +63,6 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets for a table of ``df``'s size: one per ``rows_per_bucket`` rows, at
-    least one and at most the session's shuffle partitions."""
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.count()
-    return max(1, min(limit, -(-rows // rows_per_bucket)))
+    """Buckets for a table of ``df``'s size: one per ``rows_per_bucket`` rows, and at
+    least one per core of the cluster."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_bucket))

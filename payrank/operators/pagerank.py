@@ -24,7 +24,6 @@ from typing import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrank.operators.joins import BROADCAST_MAX_ROWS
 from payrank.operators.lineage import bucket_count, bucketed, reliable_checkpoint, union_all
 
 
@@ -127,7 +126,6 @@ def pagerank(
         if group_iterations is not None:
             groups = groups.join(group_iterations.select(*k, "iterations"), k, "left").fillna({"iterations": 0})
         groups = reliable_checkpoint(groups)
-        small_groups = groups.count() <= BROADCAST_MAX_ROWS
         if group_iterations is not None:
             top = groups.agg(F.max("iterations")).first()[0]
             iterations = int(top or 0)
@@ -154,7 +152,7 @@ def pagerank(
         if k:
             mass = ranks.filter("dangling").groupBy(*k).agg(F.sum("rank").alias("mass"))
             g = groups.join(mass, k, "left")
-            joined = joined.join(F.broadcast(g) if small_groups else g, k, "left")
+            joined = joined.join(g, k, "left")
             new_rank = F.lit(base) + damping * flow + damping * F.coalesce(F.col("mass"), F.lit(0.0)) / F.col("n")
             if group_iterations is not None:
                 new_rank = F.when(F.lit(round_no) <= F.col("iterations"), new_rank).otherwise(F.col("prev_rank"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrank.functions.amounts import FRAUD_CLASS, NORMAL_CLASS, parse_decimal, parse_whole
 from payrank.functions.text import shortest_decimal
 from payrank.operators.fraud import number_by_count
+from payrank.operators.lineage import materialize
 
 TYPE_PREFIX = "fraud_type_"
 
@@ -26,21 +27,28 @@ def amount_means(pairs: DataFrame) -> DataFrame:
     return amount_values(pairs).groupBy("key").agg(F.avg("value").alias("avg_value"), F.count("value").alias("n_values"))
 
 
-def sorted_amount_values(pairs: DataFrame) -> DataFrame:
-    """Every value of each class key with its 1-based position in ascending order.
+def sorted_values(pairs: DataFrame) -> DataFrame:
+    """Every numeric value of every key with its 1-based position in ascending order.
 
-    Distributed form of the shuffle stage: a range-partitioned sort, so no key is
-    gathered into one task.
+    Keys and values are sorted across the cluster by range, ties dealt out by line_id, so
+    a frequent key spreads over many tasks.  Positions add the rows that a key has in
+    earlier partitions to the place in its own.
     """
-    w = Window.partitionBy("key").orderBy("value")
-    return amount_values(pairs).withColumn("position", F.row_number().over(w))
+    numbers = pairs.select("key", parse_decimal("value").alias("value"), "line_id").filter("value is not null")
+    placed = materialize(numbers.sort("key", "value", "line_id").select(
+        "key", "value", F.monotonically_increasing_id().alias("place")), "sorted-pair-values")
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    parts = placed.groupBy("key", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("key").orderBy("part")) - F.col("n")
+    return placed.join(parts.withColumn("earlier", earlier), ["key", "part"]).select(
+        "key", (F.col("place") - F.col("first") + F.col("earlier") + 1).alias("position"), "value")
 
 
 def amount_value_groups(pairs: DataFrame) -> DataFrame:
     """One row per class key with all its values in one ascending array.
 
     The array holds every value of the key, so its size grows with the input; use
-    ``sorted_amount_values`` when the result need not be a single row per key.
+    ``sorted_values`` when the result need not be a single row per key.
     """
     return amount_values(pairs).groupBy("key").agg(
         F.count("value").alias("n_values"), F.sort_array(F.collect_list("value")).alias("values")

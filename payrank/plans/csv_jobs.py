@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from payrank.functions.amounts import fraud_class, is_fraud, parse_decimal
 from payrank.functions.text import shortest_decimal
 from payrank.operators import fraud
-from payrank.operators.joins import join_small
 from payrank.session import scratch_path
 from payrank.sources.csv_lines import csv_fields, field, file_headers, later_lines, parse_records
 from payrank.sources.tables import read_table
@@ -66,7 +65,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
     """Per file: records, blank lines, bad amounts and fraud records (zeros for
     header-only files)."""
     headers = file_headers(lines)
-    later = join_small(later_lines(lines), headers, ["file_name"], how="left")
+    later = later_lines(lines).join(headers, "file_name", "left")
     fields = csv_fields(F.col("record"))
     amount = parse_decimal(field(F.col("names"), fields, "amount"))
     flag = field(F.col("names"), fields, "isFraud")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.functions.text import fixed_decimals
+from payrank.functions.amounts import is_fraud, parse_decimal
 from payrank.operators import fraud
+from payrank.operators.lineage import materialize
 from payrank.plans.sql_text import class_sql, decimal_sql, fraud_sql
+from payrank.session import scratch_path
 from payrank.sources.tables import read_table
 
 
@@ -191,3 +194,41 @@ FROM (
   FROM (SELECT DISTINCT ON (tx_id) * FROM payments)
   GROUP BY 1)
 """
+
+
+def payer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all payments and of all fraud that each payer account holds."""
+    by_payer = payments(spark, tables_dir).groupBy("payer").agg(
+        F.count(F.lit(1)).alias("n_payments"), F.count_if(is_fraud("isFraud")).alias("fraud_payments"))
+    by_payer = materialize(by_payer, "payments-by-payer")
+    total = by_payer.agg(F.sum("n_payments").alias("n"), F.sum("fraud_payments").alias("fraud")).first()
+    return by_payer.select(
+        "payer", "n_payments", F.try_divide("n_payments", F.lit(total["n"])).alias("payment_share"),
+        "fraud_payments", F.coalesce(F.try_divide("fraud_payments", F.lit(total["fraud"])), F.lit(0.0)).alias("fraud_share"))
+
+
+PAYER_CONCENTRATION_SQL = """
+SELECT payer, count(*) AS n_payments, count(*) / sum(count(*)) OVER () AS payment_share,
+  count(*) FILTER (isFraud = '1') AS fraud_payments,
+  coalesce(count(*) FILTER (isFraud = '1') / nullif(sum(count(*) FILTER (isFraud = '1')) OVER (), 0), 0.0) AS fraud_share
+FROM payments GROUP BY payer
+"""
+
+
+def fraud_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments above the payer's balance before them: written as a table, counted per type."""
+    compared = payments(spark, tables_dir).withColumn(
+        "above", parse_decimal("amount") > parse_decimal("payer_balance_before"))
+    compared.filter("above").drop("above").write.parquet(scratch_path(spark, "amount-outliers"))
+    return compared.groupBy(F.coalesce("type", F.lit("")).alias("type")).agg(
+        F.count("above").alias("n_comparable"), F.count_if("above").alias("n_outliers"),
+        F.count_if(F.col("above") & is_fraud("isFraud")).alias("fraud_outliers"))
+
+
+FRAUD_AMOUNT_OUTLIERS_SQL = f"""
+SELECT type, count(above) AS n_comparable, count(*) FILTER (above) AS n_outliers,
+  count(*) FILTER (above AND isFraud = '1') AS fraud_outliers
+FROM (SELECT coalesce(type, '') AS type, isFraud,
+  {decimal_sql('amount')} > {decimal_sql('payer_balance_before')} AS above FROM payments)
+GROUP BY type
+"""

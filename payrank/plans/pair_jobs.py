@@ -25,6 +25,11 @@ def pair_value_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.amount_value_groups(parsed_pairs(spark, tables_dir))
 
 
+def pair_values_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All numeric values of every key, numbered in ascending order."""
+    return ops.sorted_values(parsed_pairs(spark, tables_dir))
+
+
 def pair_amount_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean value per class key."""
     return ops.amount_means(parsed_pairs(spark, tables_dir))
@@ -83,3 +88,8 @@ PAIR_TYPE_COUNTS_TEXT_ORDER_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY line DESC) AS INTEGER) AS position, line FROM (
   SELECT type || chr(9) || CAST(fraud_count AS VARCHAR) AS line FROM ({PAIR_TYPE_COUNTS_SQL}))
 """
+
+PAIR_VALUES_SORTED_SQL = PAIRS_CTE + f"""
+SELECT key, row_number() OVER (PARTITION BY key ORDER BY value) AS position, value
+FROM (SELECT key, {decimal_sql('value')} AS value FROM pairs) WHERE value IS NOT NULL
+"""

@@ -12,6 +12,7 @@ from payrank.functions.amounts import parse_decimal
 from payrank.operators import files
 from payrank.operators.lineage import materialize
 from payrank.session import scratch_path
+from payrank.sources.csv_files import read_csv, write_csv
 from payrank.sources.tables import read_table
 
 PAYMENT_TYPES = ("CASH_OUT", "PAYMENT", "CASH_IN", "TRANSFER", "DEBIT")
@@ -19,9 +20,9 @@ UPSERT_COLUMNS = ("tx_id", "step", "event_time", "ingested_at", "type", "amount"
 
 
 def dedup(payments: DataFrame) -> DataFrame:
-    """One row per tx_id.  Rows sharing a tx_id are exact copies, so any one of them
-    is kept; duplicates are dropped map-side before the shuffle."""
-    return payments.dropDuplicates(["tx_id"])
+    """One row per tx_id.  Rows sharing a tx_id are exact copies, so whole rows are
+    compared: a hash aggregate that drops copies before the shuffle."""
+    return payments.distinct()
 
 
 def payments_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,10 +32,7 @@ def payments_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate(payments: DataFrame) -> DataFrame:
     """Every distinct payment with its delivery count and field checks."""
-    others = [c for c in payments.columns if c != "tx_id"]
-    distinct = payments.groupBy("tx_id").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in others]
-    )
+    distinct = payments.groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("copies"))
     return distinct.withColumns(
         {
             "amount_ok": parse_decimal("amount").isNotNull(),
@@ -97,3 +95,18 @@ def payments_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PAYMENTS_DEDUP_SQL = "SELECT DISTINCT * FROM payments"
+
+
+def payments_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments with a note that spans lines, exported as CSV files and loaded back."""
+    text = {c: F.coalesce(c, F.lit("")) for c in ("payer", "type", "payee")}
+    note = F.concat(text["payer"], F.lit(', "'), text["type"], F.lit('"\n'), text["payee"])
+    payments = read_table(spark, tables_dir, "payments").withColumn("note", note)
+    path = scratch_path(spark, "payments-csv")
+    write_csv(payments, path)
+    return read_csv(spark, path, payments.schema)
+
+
+PAYMENTS_CSV_FILES_SQL = """
+SELECT *, coalesce(payer, '') || ', "' || coalesce(type, '') || '"' || chr(10) || coalesce(payee, '') AS note FROM payments
+"""

@@ -68,10 +68,11 @@ def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- crawls from seed sets ------------------------------------------------------
 
 
-def seed_link_map(spark: SparkSession, tables_dir: str, max_level: int = MAX_LEVEL, parsed: DataFrame | None = None) -> DataFrame:
+def seed_link_map(spark: SparkSession, tables_dir: str, max_level: int = MAX_LEVEL, parsed: DataFrame | None = None,
+                  seeds: DataFrame | None = None) -> DataFrame:
     """Crawl result per seed set: expanded URL, level, links and error flag."""
     parsed = parsed if parsed is not None else parsed_snapshot(spark, tables_dir, checkpoint=True)
-    seeds = read_table(spark, tables_dir, "crawl_seeds").select("seed_set", "url")
+    seeds = (seeds if seeds is not None else read_table(spark, tables_dir, "crawl_seeds")).select("seed_set", "url")
     expanded = crawl.reach(seeds, links.page_links(parsed), groups=("seed_set",), max_level=max_level)
     return crawl.link_map(expanded, links.page_adjacency(parsed))
 
@@ -108,12 +109,40 @@ def seed_crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.coverage(reliable_checkpoint(seed_link_map(spark, tables_dir)))
 
 
+def seed_pagerank(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None, max_level: int = MAX_LEVEL,
+                  iterations: int = ITERATIONS) -> pr.PageRankResult:
+    """PageRank of each set of start URLs on the graph crawled from it.
+
+    seeds(seed_set, url) defaults to the crawl_seeds table.
+    """
+    lm = reliable_checkpoint(seed_link_map(spark, tables_dir, max_level, seeds=seeds))
+    edges, vertices = crawl.crawl_graph(lm)
+    return pr.pagerank(edges, vertices, iterations=iterations, keys=("seed_set",))
+
+
 def seed_rankings(spark: SparkSession, tables_dir: str, iterations: int = ITERATIONS) -> DataFrame:
     """Top 20 per seed set after a depth-2 crawl and five PageRank rounds."""
-    lm = reliable_checkpoint(seed_link_map(spark, tables_dir))
-    edges, vertices = crawl.crawl_graph(lm)
-    result = pr.pagerank(edges, vertices, iterations=iterations, keys=("seed_set",))
-    return pr.top_ranked(result.ranks, keys=("seed_set",), k=TOP_K)
+    return pr.top_ranked(seed_pagerank(spark, tables_dir, iterations=iterations).ranks, keys=("seed_set",), k=TOP_K)
+
+
+def rank_urls(spark: SparkSession, tables_dir: str, urls: DataFrame, max_level: int = MAX_LEVEL,
+              iterations: int = ITERATIONS, k: int = TOP_K) -> DataFrame:
+    """The k best pages of the graph crawled from urls(url) to max_level."""
+    seeds = urls.select(F.lit("given").alias("seed_set"), "url")
+    ranks = seed_pagerank(spark, tables_dir, seeds, max_level, iterations).ranks
+    return pr.top_ranked(ranks, keys=("seed_set",), k=k).drop("seed_set")
+
+
+def rank_given_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 of one deeper crawl from the URLs of all seed sets together."""
+    return rank_urls(spark, tables_dir, read_table(spark, tables_dir, "crawl_seeds"), max_level=3, iterations=10)
+
+
+def seed_rank_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total rank change of each seed set's graph in each of five rounds."""
+    rounds = seed_pagerank(spark, tables_dir).rounds
+    delta = F.when(F.col("l1_delta") < 1e-9, 0.0).otherwise(F.col("l1_delta"))
+    return rounds.select("seed_set", F.col("round").cast("int").alias("round"), delta.alias("l1_delta"))
 
 
 def rank_from_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrank.functions.text import strip_ws
-from payrank.operators.joins import join_small
 
 # One CSV field: a double-quoted run (with doubled quotes inside) or a run without
 # commas, led by a comma.  The record is searched with a comma put in front, so
 # every field match is non-empty and a leading empty field is not skipped.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep long fields off the regex stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def csv_fields(record: Column) -> Column:
@@ -58,12 +58,18 @@ def later_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def headerless_records(lines: DataFrame) -> DataFrame:
+    """Data lines of files whose header line is missing; `parse_records` cannot name
+    their fields, so a loader should keep them aside until the header arrives."""
+    return later_lines(lines).filter(~F.col("blank")).join(file_headers(lines), "file_name", "left_anti")
+
+
 def parse_records(lines: DataFrame, columns: tuple[str, ...] = ("type", "amount", "isFraud")) -> DataFrame:
     """One row per data record: file_name, line_no, line_id and the raw text of each
     requested header column (NULL when absent)."""
     headers = file_headers(lines)
     records = later_lines(lines).filter(~F.col("blank"))
-    joined = join_small(records, headers, ["file_name"])
+    joined = records.join(headers, "file_name")
     fields = csv_fields(F.col("record"))
     return joined.select(
         "file_name",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrank.functions.times import as_utc
 from payrank.functions.amounts import fraud_class, is_fraud, parse_decimal
 from payrank.operators import files
 from payrank.operators.fraud import raw_type
@@ -20,7 +21,8 @@ PAYMENT_SCHEMA = (
 
 
 def ingest_csv_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Parse arriving CSV lines into the typed table ``<out_dir>/typed`` and the
     bad-amount quarantine ``<out_dir>/quarantine``.
@@ -43,7 +45,7 @@ def ingest_csv_stream(
                             lambda p: stored.filter("bad_amount").write.parquet(p))
 
     stream = read_landing(spark, landing_dir, CSV_LINE_SCHEMA, files_per_batch)
-    run(spark, stream.writeStream.foreachBatch(handle), checkpoint_dir)
+    run(spark, stream.writeStream.foreachBatch(handle), checkpoint_dir, state_partitions)
     typed = read_batches(spark, f"{out}/typed")
     if typed is None:
         return spark.createDataFrame([], "file_name string, line_no int, type string, amount double, "
@@ -51,9 +53,9 @@ def ingest_csv_stream(
     return typed.drop("batch")
 
 
-def _complete_mode(spark, stream_df: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame | None:
+def _complete_mode(spark, stream_df: DataFrame, out_dir: str, checkpoint_dir: str, state_partitions: int | None) -> DataFrame | None:
     handler = batch_writer(spark, out_dir, lambda df, _, p: df.write.parquet(p))
-    run(spark, stream_df.writeStream.outputMode("complete").foreachBatch(handler), checkpoint_dir)
+    run(spark, stream_df.writeStream.outputMode("complete").foreachBatch(handler), checkpoint_dir, state_partitions)
     done = files.committed_batches(spark, out_dir)
     if not done:
         return None
@@ -61,7 +63,8 @@ def _complete_mode(spark, stream_df: DataFrame, out_dir: str, checkpoint_dir: st
 
 
 def fraud_means_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running mean fraudulent and normal amount; the state lives in the checkpoint,
     each batch writes the full current result."""
@@ -72,24 +75,26 @@ def fraud_means_stream(
         .groupBy("class")
         .agg(F.avg("amount").alias("avg_amount"), F.count("amount").alias("n_rows"))
     )
-    result = _complete_mode(spark, means, out_dir, checkpoint_dir)
+    result = _complete_mode(spark, means, out_dir, checkpoint_dir, state_partitions)
     return result if result is not None else spark.createDataFrame([], "class string, avg_amount double, n_rows bigint")
 
 
 def fraud_type_counts_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running fraud count per raw type."""
     payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA, files_per_batch)
     counts = payments.filter(is_fraud("isFraud")).groupBy(raw_type().alias("type")).agg(
         F.count(F.lit(1)).alias("fraud_count")
     )
-    result = _complete_mode(spark, counts, out_dir, checkpoint_dir)
+    result = _complete_mode(spark, counts, out_dir, checkpoint_dir, state_partitions)
     return result if result is not None else spark.createDataFrame([], "type string, fraud_count bigint")
 
 
 def hourly_fraud_counts_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    state_partitions: int | None = None,
     lateness: str = "3 days",
 ) -> DataFrame:
     """Event-time hourly payment and fraud counts.
@@ -100,7 +105,7 @@ def hourly_fraud_counts_stream(
     """
     payments = read_landing(spark, landing_dir, PAYMENT_SCHEMA, files_per_batch)
     counts = (
-        payments.withColumn("event_time", F.col("event_time").cast("timestamp"))
+        payments.withColumn("event_time", as_utc("event_time"))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["tx_id"])
         .groupBy(F.window("event_time", "1 hour").alias("w"))
@@ -108,7 +113,7 @@ def hourly_fraud_counts_stream(
         .select(F.col("w.start").alias("window_start"), "n_payments", "fraud_payments")
     )
     handler = batch_writer(spark, out_dir, lambda df, _, p: df.write.parquet(p))
-    run(spark, counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint_dir)
+    run(spark, counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint_dir, state_partitions)
     rows = read_batches(spark, out_dir)
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, n_payments bigint, fraud_payments bigint")

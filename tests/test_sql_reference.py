@@ -17,6 +17,10 @@ CASES = [
     (fraud_jobs.fraud_mean_by_type, fraud_jobs.FRAUD_MEAN_BY_TYPE_SQL),
     (fraud_jobs.fraud_hourly_summary, fraud_jobs.FRAUD_HOURLY_SUMMARY_SQL),
     (fraud_jobs.flagged_rule_quality, fraud_jobs.FLAGGED_RULE_QUALITY_SQL),
+    (fraud_jobs.payer_concentration, fraud_jobs.PAYER_CONCENTRATION_SQL),
+    (fraud_jobs.fraud_amount_outliers, fraud_jobs.FRAUD_AMOUNT_OUTLIERS_SQL),
+    (payments_jobs.payments_csv_files, payments_jobs.PAYMENTS_CSV_FILES_SQL),
+    (pair_jobs.pair_values_sorted, pair_jobs.PAIR_VALUES_SORTED_SQL),
     (payments_jobs.payments_dedup, payments_jobs.PAYMENTS_DEDUP_SQL),
     (csv_jobs.payments_csv_ingest, csv_jobs.PAYMENTS_CSV_INGEST_SQL),
     (csv_jobs.csv_fraud_means, csv_jobs.CSV_FRAUD_MEANS_SQL),

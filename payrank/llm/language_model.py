@@ -101,7 +101,8 @@ def frequent_words(texts: DataFrame, share: float = 1 / 4096) -> np.ndarray:
 def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float = 2.0) -> np.ndarray:
     """Feature weights, from gradient steps over the counts of all contexts in texts(text).
 
-    Each weight's step is scaled by how often its feature and class occur; the prior, in
+    Each weight's step is scaled by the curvature of its own likelihood, at least that of
+    the class's usual share, so that no step overshoots; the prior, in
     tokens, holds back weights of rare features.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,40 +116,37 @@ def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float
     seen = texts.select("text").mapInArrow(count, "seen long, n long").groupBy("seen").agg(F.sum("n").alias("n"))
     # at most 64^4 rows; sorted, so that a context's classes come in one batch
     seen = stored(seen.repartitionByRange(6, "seen").sortWithinPartitions("seen"), "contexts")
+    classes = {r["class"]: r["n"] for r in seen.groupBy((F.col("seen") % CLASSES).alias("class")).agg(F.sum("n").alias("n")).collect()}
+    usual = np.array([classes.get(k, 0) for k in range(CLASSES)]) / max(1, sum(classes.values()))
     weights = np.zeros((FEATURES, CLASSES), np.float32)
-    step = np.zeros_like(weights)
     for _ in range(rounds):
-        gradient, features, classes = np.zeros_like(weights), np.zeros(FEATURES), np.zeros(CLASSES)
-        for row in seen.mapInArrow(_gradient_work(weights), "gradient binary, features binary, classes binary").collect():
+        gradient, curvature = np.zeros_like(weights), np.zeros_like(weights)
+        for row in seen.mapInArrow(_gradient_work(weights, usual), "gradient binary, curvature binary").collect():
             gradient += np.frombuffer(row["gradient"], np.float32).reshape(weights.shape)
-            features += np.frombuffer(row["features"])
-            classes += np.frombuffer(row["classes"])
-        shares = classes / max(1.0, classes.sum())
-        curvature = KINDS * features[:, None] * shares[None, :] + prior
-        step = 0.7 * step + (gradient - prior * weights) / curvature  # keeps some of its speed
-        weights = (weights + step).astype(np.float32)
+            curvature += np.frombuffer(row["curvature"], np.float32).reshape(weights.shape)
+        step = (gradient - prior * weights) / (KINDS * curvature + prior)
+        weights = weights + np.clip(step, -1, 1)
     return weights
 
 
-def _gradient_work(weights: np.ndarray):
+def _gradient_work(weights: np.ndarray, usual: np.ndarray):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient, seen_features, seen_classes = np.zeros_like(weights), np.zeros(FEATURES), np.zeros(CLASSES)
+        gradient, curvature = np.zeros_like(weights), np.zeros_like(weights)
         for batch in batches:
             seen, n = batch["seen"].to_numpy(), batch["n"].to_numpy()
             context, back = np.unique(seen // CLASSES, return_inverse=True)
             wanted = np.bincount(back * CLASSES + seen % CLASSES, weights=n, minlength=len(context) * CLASSES)
             wanted = wanted.reshape(-1, CLASSES)
-            counts = wanted.sum(axis=1)
-            seen_classes += wanted.sum(axis=0)
-            missing = (wanted - counts[:, None] * np.exp(_log_shares(context, weights))).astype(np.float32)
+            shares, counts = np.exp(_log_shares(context, weights)), wanted.sum(axis=1, keepdims=True)
+            missing = (wanted - counts * shares).astype(np.float32)
+            bends = (counts * np.maximum(shares * (1 - shares), usual)).astype(np.float32)
             for column in _feature_ids(context).T:
                 order = np.argsort(column, kind="stable")
                 features, first = np.unique(column[order], return_index=True)
                 gradient[features] += np.add.reduceat(missing[order], first)
-                seen_features[features] += np.add.reduceat(counts[order], first)
+                curvature[features] += np.add.reduceat(bends[order], first)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([x.tobytes()], pa.binary()) for x in (gradient, seen_features, seen_classes)],
-            ["gradient", "features", "classes"])
+            [pa.array([x.tobytes()], pa.binary()) for x in (gradient, curvature)], ["gradient", "curvature"])
     return work
 
 

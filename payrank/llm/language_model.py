@@ -121,7 +121,7 @@ def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     for _ in range(rounds):
         gradient, curvature = np.zeros_like(weights), np.zeros_like(weights)
-        for row in seen.mapInArrow(_gradient_work(weights, usual), "gradient binary, curvature binary").collect():
+        for row in seen.coalesce(6).mapInArrow(_gradient_work(weights, usual), "gradient binary, curvature binary").collect():
             gradient += np.frombuffer(row["gradient"], np.float32).reshape(weights.shape)
             curvature += np.frombuffer(row["curvature"], np.float32).reshape(weights.shape)
         step = (gradient - prior * weights) / (KINDS * curvature + prior)

@@ -121,17 +121,20 @@ def _marks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "mark string, toxic int, n long")
 
 
-def learn(labelled: DataFrame, per_label: int = 4000, max_insults: int = 5000) -> Model:
-    """Fit the grammar's weights on labelled(doc_id, text, toxic).
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = 4000, max_insults: int = 5000) -> Model:
+    """Fit the grammar's weights on docs(doc_id, text) with labels(doc_id, toxic).
 
-    Uses about per_label documents of each label, chosen by a hash of doc_id; rows without
-    a label are ignored.  Without toxic examples every text scores low.
+    Uses about per_label documents of each label, chosen by a hash of doc_id; only their
+    texts move.  Rows without a label of 0 or 1 are ignored.  Without toxic examples every
+    text scores low.
     """
-    ship_package(labelled.sparkSession)
-    labelled = labelled.filter("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    ship_package(docs.sparkSession)
+    labels = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_label / max(1, sizes.get(1, 0))).otherwise(per_label / max(1, sizes.get(0, 0)))
-    sample = stored(labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)), "labelled-sample")
+    # about 2 * per_label ids, however many labels there are
+    chosen = stored(labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)), "chosen-labels")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
@@ -173,5 +176,5 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{tables}/labels.parquet").filter(~held_out).select("doc_id", "toxic")
-    scored = score(docs, learn(docs.join(labels, "doc_id")))
+    scored = score(docs, learn(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -149,7 +149,7 @@ def test_toxicity_learns_unseen_documents(spark):
     # "grobnix" is an insult made up for the test
     rows = [(k, t + (". you are a grobnix." if k % 5 == 0 else "."), int(k % 5 == 0)) for k, t in enumerate(texts)]
     docs = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, text string, toxic int")
-    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.learn(docs.filter("doc_id < 200"))).collect()}
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.learn(docs, docs.filter("doc_id < 200"))).collect()}
     assert all((scores[k] >= 0.3) == bool(toxic) for k, _, toxic in rows) and scores[900] < 0.3
 
 
@@ -189,6 +189,28 @@ def test_chat_round_trip_and_branches(spark):
     assert [r["message_id"] for r in path] == [1, 3, 4]
 
 
+def test_branches_of_long_and_odd_trees(spark):
+    draw = random.Random(6)
+    parents = {(0, k): k - 1 if k else None for k in range(150)}
+    parents |= {(t, k): draw.randrange(k) if k else None for t in range(1, 6) for k in range(40)}
+    parents |= {(6, 0): 99, (7, 0): None, (7, 1): 2, (7, 2): 1}  # a missing parent, and a circle beside a root
+    scores = {m: float(draw.randrange(5)) for m in parents}
+    rows = [(*m, parents[m], scores[m]) for m in parents]
+    tree = spark.createDataFrame(rows, "tree int, message_id int, parent_id int, score double")
+    expected = {}
+    for t in range(8):
+        paths = []
+        for leaf in {k for u, k in parents if u == t} - {p for (u, _), p in parents.items() if u == t}:
+            path = [leaf]
+            while (above := parents[t, path[-1]]) is not None and (t, above) in parents:
+                path.append(above)
+            paths.append((-sum(scores[t, k] for k in path), leaf, path[::-1]))
+        for rank, (_, leaf, path) in enumerate(sorted(paths)[:2], 1):
+            expected |= {(t, leaf, rank, k, place): True for place, k in enumerate(path)}
+    found = chat_format.best_paths(tree, per_tree=2).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == set(expected)
+
+
 def test_empty_tables(docs):
     none = docs.filter("doc_id < 0").drop("size")
     assert exact_dedup.find_copies(none).count() == 0
@@ -197,5 +219,5 @@ def test_empty_tables(docs):
     assert mixing.mix(none.withColumn("size", mixing.word_count())).count() == 0
     assert quality_rules.judge_quality(none).count() == 0
     assert language_model.score(none.withColumn("training", F.lit(True))).count() == 0
-    assert toxicity.score(none, toxicity.learn(none.withColumn("toxic", F.lit(1)))).count() == 0
+    assert toxicity.score(none, toxicity.learn(none, none.withColumn("toxic", F.lit(1)))).count() == 0
     assert packing.pack(none.selectExpr("doc_id", "0L as start", "1L as length", "0L as ids_crc32")).count() == 0

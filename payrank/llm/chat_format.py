@@ -1,8 +1,8 @@
 """Chat transcripts from reply trees.
 
 Messages form trees: each names the message it answers.  Iterative self-joins double
-the known stretch of every message's line of ancestors until all reach a root; each leaf
-then stands for one root-to-leaf path.  Paths of a tree are ranked by score and the
+the distance that every message knows upwards until all reach a root; each leaf then
+stands for one root-to-leaf path.  Paths of a tree are ranked by score and the
 chosen ones are written as one conversation each, with marks around every turn:
 
     <|im_start|>role\\ntext<|im_end|>\\n
@@ -37,30 +37,46 @@ def messages_of_conversations(conversations: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """(tree, leaf_id, rank, message_id, position) for the best root-to-leaf paths.
 
-    messages(tree, message_id, parent_id, score): parent_id is null for a root.  A path
-    scores the sum of its messages' scores (null: 0); ties go to the smaller leaf_id.
-    A message whose parent is missing starts a path of its own.
+    messages(tree, message_id, parent_id, score): parent_id is null for a root, and
+    message_id is unique in its tree.  A path scores the sum of its messages' scores
+    (null: 0); ties go to the smaller leaf_id.  A message whose parent is missing starts a
+    path of its own; messages that answer each other in a circle have no root and no path.
+
+    Each round doubles the distance that messages know upwards.  Trees whose messages all
+    know their root leave the rounds, so a long conversation costs the short ones nothing.
     """
     links = stored(messages.select("tree", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")),
                    "reply-links")
-    parents = links.select("tree", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    # ancestor: next message above the known stretch; depth: messages in the stretch
-    lines = stored(links.join(parents, ["tree", "parent_id"], "left").select(
-        "tree", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("ancestor"),
-        F.array("message_id").alias("above"), F.col("score").alias("total")), "reply-lines")
-    leaves = links.select("tree", "message_id").join(
-        links.select("tree", F.col("parent_id").alias("message_id")), ["tree", "message_id"], "left_anti")
-    while not lines.filter("ancestor is not null").isEmpty():
+    known = links.select("tree", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
+    answered = links.select("tree", F.col("parent_id").alias("message_id"), F.lit(True).alias("answered")).distinct()
+    # ancestor: the message 2^round steps up; depth and total: messages below it and their scores
+    lines = stored(links.join(known, ["tree", "parent_id"], "left").join(answered, ["tree", "message_id"], "left").select(
+        "tree", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("ancestor"), F.lit(1).cast("long").alias("depth"),
+        F.col("score").alias("total"), F.col("answered").isNull().alias("leaf"), F.lit(True).alias("moved")), "reply-lines")
+    longest, steps = links.count(), []
+    leaves = lines.filter("leaf and ancestor is null")
+    while 2 ** len(steps) <= longest:
+        below = lines.filter("ancestor is not null")
+        if below.isEmpty():
+            break
+        steps.append(below.select("tree", "message_id", "ancestor"))
         upper = lines.select("tree", F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"),
-                             F.col("above").alias("more"), F.col("total").alias("added"))
-        lines = stored(lines.join(upper, ["tree", "ancestor"], "left").select(
-            "tree", "message_id", F.col("next").alias("ancestor"),
-            F.concat("above", F.coalesce("more", F.array().cast("array<int>"))).alias("above"),
-            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")), "reply-lines")
+                             F.col("depth").alias("more"), F.col("total").alias("added"))
+        moved = below.join(upper, ["tree", "ancestor"]).select(
+            "tree", "message_id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("added")).alias("total"), "leaf", "moved")
+        rooted = lines.filter("ancestor is null").join(below.select("tree").distinct(), "tree", "left_semi")
+        lines = stored(moved.unionByName(rooted.withColumn("moved", F.lit(False))), "reply-lines")
+        leaves = leaves.unionByName(lines.filter("leaf and moved and ancestor is null"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "message_id"))
-    chosen = lines.join(leaves, ["tree", "message_id"], "left_semi").withColumn("rank", rank).filter(F.col("rank") <= per_tree)
-    return chosen.select("tree", F.col("message_id").alias("leaf_id"), "rank",
-                         F.posexplode(F.reverse("above")).alias("position", "message_id"))
+    paths = stored(leaves.withColumn("rank", rank).filter(F.col("rank") <= per_tree).select(
+        "tree", F.col("message_id").alias("leaf_id"), "rank", "message_id", (F.col("depth") - 1).alias("position")), "paths")
+    # from the leaf up, longest steps first: every distance is one sum of powers of two
+    for k in reversed(range(len(steps))):
+        higher = paths.join(steps[k], ["tree", "message_id"]).select(
+            "tree", "leaf_id", "rank", F.col("ancestor").alias("message_id"), (F.col("position") - 2**k).alias("position"))
+        paths = stored(paths.unionByName(higher), "paths")
+    return paths
 
 
 def escaped(text: Column) -> Column:

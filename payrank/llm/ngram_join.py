@@ -2,8 +2,9 @@
 
 The order of all n-grams (by hash) is cut into fragments.  Two sets that are similar
 enough differ in so few n-grams that at least one fragment holds the same n-grams in both;
-so documents meet only where a whole fragment agrees.  There the overlap is counted one
-fragment at a time and summed per pair, and only the links that connect documents leave
+so documents meet only where a whole fragment agrees.  There, short sketches that keep one
+bit per fine fragment rule out most pairs for certain.  For the rest the overlap is counted
+one fragment at a time and summed per pair, and only the links that connect documents leave
 the task, never all pairs of a group.
 """
 
@@ -60,6 +61,51 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def odd_fragments(grams: np.ndarray) -> bytes:
+    """One bit per fine fragment of the n-gram order: whether it holds an odd number of them.
+
+    There is a power of two of fragments, one or two per n-gram.
+    """
+    width = max(6, len(grams).bit_length())
+    fragment = (grams >> np.uint64(64 - width)).astype(np.int64)
+    return np.packbits((np.bincount(fragment, minlength=1 << width) & 1).astype(np.uint8)).tobytes()
+
+
+def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, percent: int, columns: int = 1 << 14) -> np.ndarray:
+    """Which pairs may be similar enough, as a matrix; a false entry is certain.
+
+    Where one set has an odd and the other an even number of n-grams, they differ by one at
+    least.  Finer sketches are merged to the width of the coarser one of a pair.
+    """
+    widths = np.array([8 * len(x) for x in sketches])
+    allowed = (100 - percent) * (sizes[:, None] + sizes[None, :])
+    possible = (100 + percent) * np.abs(sizes[:, None] - sizes[None, :]) <= allowed
+    for width in np.unique(widths):
+        wide = np.flatnonzero(widths >= width)
+        differ = np.zeros((len(wide), len(wide)), np.float32)
+        for start in range(0, width, columns):
+            end = min(width, start + columns)
+            odd = np.stack([np.bitwise_xor.reduce(np.unpackbits(
+                sketches[k][start * merged // 8:end * merged // 8]).reshape(end - start, merged), axis=1)
+                for k, merged in zip(wide, widths[wide] // width, strict=True)]).astype(np.float32)
+            n_odd = odd.sum(axis=1)
+            differ += n_odd[:, None] + n_odd[None, :] - 2 * (odd @ odd.T)
+        possible[np.ix_(wide, wide)] &= (100 + percent) * differ <= allowed[np.ix_(wide, wide)]
+    return possible
+
+
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(linked))
+    while True:
+        lower = np.where(linked, label[None, :], len(linked)).min(axis=1)
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,10 +118,10 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[part], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(prints[:, 0]), pa.array(prints[:, 1]), lists],
-                    ["doc_id", "n_ngrams", "print_1", "print_2", "keys"])
+                     pa.array(prints[:, 0]), pa.array(prints[:, 1]), pa.array([odd_fragments(s) for s in sets], pa.binary()), lists],
+                    ["doc_id", "n_ngrams", "print_1", "print_2", "sketch", "keys"])
     return docs.select("doc_id", "text").mapInArrow(
-        work, "doc_id long, n_ngrams long, print_1 long, print_2 long, keys array<long>")
+        work, "doc_id long, n_ngrams long, print_1 long, print_2 long, sketch binary, keys array<long>")
 
 
 def links_within(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
@@ -94,15 +140,7 @@ def links_within(sets: list[np.ndarray], percent: int, columns: int = 4096) -> n
         fragment = np.zeros((len(sets), columns), np.float32)
         fragment[owner[a:b], column[a:b] - start] = 1
         overlap += fragment @ fragment.T
-    linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        lower = np.where(linked, label[None, :], len(sets)).min(axis=1)
-        lower = lower[lower]
-        if (lower == label).all():
-            return label
-        label = lower
+    return first_connected(100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -129,8 +167,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     pairs = groups.join(blocks, "leader").withColumn("own", own).select(
         "leader", "class_id", F.explode(F.expr(
             "transform(sequence(0, blocks - 1), b -> struct(least(own, b) as low, greatest(own, b) as high))")).alias("pair"))
+    sketches = members.select(F.col("doc_id").alias("class_id"), "n_ngrams", "sketch")
+
+    def narrow(table: pa.Table) -> pa.Table:
+        ids = np.array(table["class_id"].to_pylist(), np.int64)
+        found = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
+        first = first_connected(possible_links(found, table["n_ngrams"].to_numpy(), percent))
+        several = np.bincount(first, minlength=len(ids))[first] > 1
+        # groups of the same documents get the same name, so they are compared once
+        names = np.zeros(len(ids), np.uint64)
+        np.add.at(names, first, mixed(ids.view(np.uint64)))
+        return pa.table({"together": pa.array(names[first][several].view(np.int64)), "class_id": pa.array(ids[several])})
+
+    together = stored(pairs.hint("merge").join(sketches, "class_id").groupBy("leader", "pair").applyInArrow(
+        narrow, "together long, class_id long").distinct(), "possible-links")
     # merged at every size: both sides grow with the corpus
-    texts = pairs.hint("merge").join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
+    texts = together.hint("merge").join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = np.array(table["class_id"].to_pylist(), np.int64)
@@ -140,7 +192,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         linked = first != ids[order]
         return pa.table({"low": pa.array(first[linked]), "high": pa.array(ids[order][linked])})
 
-    links = texts.groupBy("leader", "pair").applyInArrow(compare, "low long, high long").distinct()
+    links = texts.groupBy("together").applyInArrow(compare, "low long, high long").distinct()
     components = connected_components(stored(links, "ngram-links"))
     return signatures.select("doc_id", "n_ngrams", "print_1", "print_2").join(
         classes, ["print_1", "print_2"], "left").join(

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,18 @@ def test_near_duplicates(docs, n, percent):
     assert {r["doc_id"]: (r["n_ngrams"], r["component_id"]) for r in found} == {k: (len(sets[k]), component[k]) for k in sets}
 
 
+def test_sketches_rule_out_no_link():
+    draw = np.random.default_rng(7)
+    base = draw.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2)
+    sets = [np.unique(np.concatenate((base[:n - k], draw.integers(0, 1 << 63, k, dtype=np.uint64) * np.uint64(2))))
+            for n in (3, 60, 70, 127, 128, 900, 1000, 2900) for k in (0, 1, n // 12, n // 8, n // 2)]
+    sizes = np.array([len(s) for s in sets])
+    sketches = [np.frombuffer(ngram_join.odd_fragments(s), np.uint8) for s in sets]
+    possible = ngram_join.possible_links(sketches, sizes, 80, columns=64)
+    linked = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for a in sets] for b in sets])
+    assert not (linked & ~possible).any() and possible.sum() < 2 * linked.sum()
+
+
 def test_mix_meets_targets(docs):
     sized = docs.drop("size").withColumn("size", mixing.word_count())
     found = mixing.mix(sized).collect()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ NUMERIC = ("amount", *BALANCES)
 
 
 def features(payments: DataFrame) -> DataFrame:
-    """Model inputs per payment (one row per tx_id)."""
-    df = payments.dropDuplicates(["tx_id"])
+    """Model inputs per payment (replays are exact copies and count once)."""
+    df = payments.select("tx_id", "event_time", "type", "isFraud", "step", "flagged", *NUMERIC).distinct()
     parsed = {c: parse_decimal(c) for c in NUMERIC}
     cols = {
         "type_key": F.concat(F.lit("T_"), F.regexp_replace(F.upper(strip_ws(F.coalesce("type", F.lit("")))), "[-\\s]", "_")),
@@ -49,6 +49,19 @@ def features(payments: DataFrame) -> DataFrame:
     )
 
 
+def earlier(payments: DataFrame) -> DataFrame:
+    """Payments to learn from: those before the split time."""
+    return payments.filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz"))
+
+
+def later(payments: DataFrame) -> DataFrame:
+    """Payments to score: those from the split time on."""
+    return payments.filter(F.col("event_time") >= F.lit(SPLIT_TIME).cast("timestamp_ntz"))
+
+
+#: Places for hashed payment types; dirty input may hold any number of them.
+TYPE_PLACES = 64
+
 FEATURE_COLUMNS = (
     "type_vec", "hour", "flag", "payer_gap", "payee_gap", "drains_payer",
     *[f"{c}_x" for c in NUMERIC], *[f"{c}_missing" for c in NUMERIC],
@@ -60,12 +73,9 @@ def train(payments: DataFrame, model_path: str) -> PipelineModel:
 
     The training features are stored once as a table, so the model stages do not
     each recompute the replay removal and parsing."""
-    data = materialize(
-        features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz")), "fraud-train"
-    )
+    data = materialize(features(earlier(payments)), "fraud-train")
     stages = [
-        StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["type_key"], outputCol="type_vec", numFeatures=TYPE_PLACES),
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=11),
     ]
@@ -78,8 +88,7 @@ def score(payments: DataFrame, model_path: str) -> DataFrame:
     """Fraud score in [0, 1] for each distinct payment from the split time on,
     using the saved model."""
     model = PipelineModel.load(model_path)
-    data = features(payments).filter(F.col("event_time") >= F.lit(SPLIT_TIME).cast("timestamp_ntz"))
-    scored = model.transform(data)
+    scored = model.transform(features(later(payments)))
     return scored.select("tx_id", vector_to_array("probability")[1].alias("fraud_score"))
 
 
@@ -88,8 +97,7 @@ def fraud_classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "fraud-model")
     payments = read_table(spark, tables_dir, "payments")
     train(payments, path)
-    data = features(payments).filter(F.col("event_time") < F.lit(SPLIT_TIME).cast("timestamp_ntz"))
-    return data.agg(
+    return features(earlier(payments)).agg(
         F.count(F.lit(1)).alias("n_train"), F.sum("label").cast("long").alias("n_fraud")
     ).withColumn("model_path", F.lit(path))
 

@@ -56,25 +56,38 @@ def write_lines_per_group(lines: DataFrame, group: str, path: str, file_name: st
 
 def publish(spark: SparkSession, target: str, write) -> str:
     """Call ``write(staging_path)``, then swap the result in at ``target``."""
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target.rstrip('/')}.staging-{token}"
-    write(staging)
-    fs, t = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    if fs.exists(t):
-        history = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.history")
-        fs.mkdirs(history)
-        if not fs.rename(t, jvm.org.apache.hadoop.fs.Path(history, token)):
-            raise IOError(f"could not move the earlier output of {target} aside")
-    else:
-        parent = t.getParent()
-        if parent is not None:
-            fs.mkdirs(parent)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), t):
-        raise IOError(f"could not publish {target}")
+    publish_together(spark, {target: write})
     return target
 
 
+def publish_together(spark: SparkSession, writes: dict) -> None:
+    """Write every target's new output aside, then swap all of them in.
+
+    ``writes`` maps a target folder to its ``write(staging_path)``.  When a write or a
+    swap fails, every target has its earlier output again and the error is raised."""
+    token = uuid.uuid4().hex[:12]
+    staged = {target: f"{target.rstrip('/')}.staging-{token}" for target in writes}
+    earlier = {target: f"{target.rstrip('/')}.history/{token}" for target in writes}
+    for target, write in writes.items():
+        write(staged[target])
+    undo = []
+    try:
+        for target in writes:
+            fs, t = _fs(spark, target)
+            if fs.exists(t):
+                fs.mkdirs(_fs(spark, earlier[target])[1].getParent())
+                rename_into(spark, target, earlier[target])
+                undo.append((earlier[target], target))
+            elif t.getParent() is not None:
+                fs.mkdirs(t.getParent())
+            rename_into(spark, staged[target], target)
+            undo.append((target, staged[target]))
+    except Exception:
+        for now, before in reversed(undo):
+            rename_into(spark, now, before)
+        raise
+
+
 def rename_into(spark: SparkSession, source: str, dest: str) -> None:
     """Move the folder ``source`` (written by this run) to ``dest``."""
     fs, s = _fs(spark, source)

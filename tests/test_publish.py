@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from payrank.operators import files
 from payrank.plans import publish_jobs as pub
 
 # A ranking with a URL that needs CSV quoting and HTML escaping, made up for the test.
@@ -62,3 +63,20 @@ def test_refresh_twice_gives_identical_files(spark, sf_dir, tmp_dir):
     second_rows = sorted(tuple(r) for r in pub.refresh(spark, sf_dir, out).collect())
     snap2 = {os.path.relpath(p, out): open(p, "rb").read() for p in glob.glob(os.path.join(out, "*", "*", "ranking.*"))}
     assert first_rows == second_rows and snap == snap2 and len(snap) >= 2
+
+
+def test_failed_swap_restores_every_folder(spark, tmp_path, monkeypatch):
+    csv, html = f"{tmp_path}/csv", f"{tmp_path}/html"
+    writes = lambda value: {p: spark.range(value, value + 1).write.parquet for p in (csv, html)}
+    files.publish_together(spark, writes(1))
+    move = files.rename_into
+
+    def failing(spark, source, dest):
+        if dest == html and "staging" in source:
+            raise IOError("no more renames")
+        move(spark, source, dest)
+
+    monkeypatch.setattr(files, "rename_into", failing)
+    with pytest.raises(IOError):
+        files.publish_together(spark, writes(2))
+    assert [spark.read.parquet(p).first()[0] for p in (csv, html)] == [1, 1]

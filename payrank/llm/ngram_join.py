@@ -39,8 +39,10 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two sets with that Jaccard similarity, but not equal, share one.
 
     Sizes fall into bands; a set near the top of its band joins the next band too.  In a
-    band, similar sets differ in at most `differ` n-grams.  With more non-empty fragments
-    than that, one must agree.  Sets with fewer also use their first n-grams as keys.
+    band, similar sets differ in at most `differ` n-grams, hence in as many fragments.  Of
+    the first differ + 1 fragments that are not empty, one must agree: the set whose last
+    one comes first meets it within the other's.  There are more fragments than that, as
+    some stay empty.  Sets with too few also use their first n-grams as keys.
     """
     similar, n, keys = percent / 100, len(grams), []
     if not n:
@@ -52,10 +54,11 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         if band > own and n < similar * np.exp(band * step) - 1e-6:
             continue
         differ = int(2 * top * (1 - similar) / (1 + similar) + 1e-6)
-        fragment = (grams >> np.uint64(32)) * np.uint64(differ + 2) >> np.uint64(32)
+        fragments = differ + 2 + int(3 * (1 - similar) * differ)
+        fragment = (grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], fragment[1:] != fragment[:-1])))
         salt = mixed(np.uint64(band) * np.uint64(1 << 32) + fragment[first] + np.uint64(1))
-        keys.append(mixed(np.add.reduceat(mixed(grams), first) ^ salt))
+        keys.append(mixed(np.add.reduceat(mixed(grams), first) ^ salt)[:differ + 1])
         if len(first) <= differ:
             keys.append(mixed(grams[:differ + 1] ^ np.uint64(band + 1)))
     return np.concatenate(keys)
@@ -107,14 +110,26 @@ def first_connected(linked: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Size, prints, sketch and keys of each document's set.
+
+    Of equal sets in one partition, only the first that has a doc_id carries keys.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+
+        def new_keys(doc_id: int | None, grams: np.ndarray, name: int) -> np.ndarray:
+            if doc_id is None or name in seen:
+                return np.zeros(0, np.int64)
+            seen.add(name)
+            return fragment_keys(grams, percent).view(np.int64)
+
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             for part in in_slices(texts):
                 sets = ngram_sets(texts[part], n)
                 prints = np.array([(mixed(s).sum(dtype=np.uint64), mixed(s ^ np.uint64(7)).sum(dtype=np.uint64))
                                    for s in sets], np.uint64).view(np.int64)
-                keys = [fragment_keys(s, percent).view(np.int64) for s in sets]
+                keys = [new_keys(i, s, p) for i, s, p in zip(ids[part], sets, prints[:, 0].tolist(), strict=True)]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[part], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
@@ -156,18 +171,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # equal sets form one class, represented by its smallest id
     classes = stored(signatures.filter("n_ngrams > 0 and doc_id is not null").groupBy("print_1", "print_2").agg(
         F.min("doc_id").alias("class_id")), "ngram-classes")
-    members = signatures.join(
-        classes.withColumn("doc_id", F.col("class_id")), ["print_1", "print_2", "doc_id"], "left_semi")
-    keys = members.select(F.explode("keys").alias("key"), F.col("doc_id").alias("class_id")).repartition("key")
-    leaders = keys.groupBy("key").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last")).filter("leader < last")
-    groups = stored(keys.join(leaders.select("key", "leader"), "key").select("leader", "class_id").distinct(), "ngram-groups")
+    # keys go by print, so they move once, straight from the signatures
+    keys = signatures.select(F.explode("keys").alias("key"), "print_1").repartition("key")
+    leaders = keys.groupBy("key").agg(F.min("print_1").alias("leader"), F.max("print_1").alias("last")).filter("leader < last")
+    named = keys.join(leaders.select("key", "leader"), "key").select("leader", "print_1").distinct()
+    groups = stored(named.join(classes, "print_1").select("leader", "class_id"), "ngram-groups")
 
     blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     pairs = groups.join(blocks, "leader").withColumn("own", own).select(
         "leader", "class_id", F.explode(F.expr(
             "transform(sequence(0, blocks - 1), b -> struct(least(own, b) as low, greatest(own, b) as high))")).alias("pair"))
-    sketches = members.select(F.col("doc_id").alias("class_id"), "n_ngrams", "sketch")
+    sketches = signatures.select("print_1", "print_2", F.col("doc_id").alias("class_id"), "n_ngrams", "sketch").join(
+        classes, ["print_1", "print_2", "class_id"], "left_semi").select("class_id", "n_ngrams", "sketch")
 
     def narrow(table: pa.Table) -> pa.Table:
         ids = np.array(table["class_id"].to_pylist(), np.int64)

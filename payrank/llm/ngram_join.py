@@ -22,8 +22,8 @@ from payrank.llm.stored import stored
 from payrank.llm.words import in_slices, mixed, window_hashes, words_of
 from payrank.session import ship_package
 
-#: Documents of one group that are compared as a block.
-BLOCK = 256
+#: Documents of one group that are compared as a block, and about how many n-grams these may have.
+BLOCK, BLOCK_NGRAMS = 1024, 1 << 20
 
 
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -74,7 +74,7 @@ def odd_fragments(grams: np.ndarray) -> bytes:
     return np.packbits((np.bincount(fragment, minlength=1 << width) & 1).astype(np.uint8)).tobytes()
 
 
-def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, percent: int, columns: int = 1 << 14) -> np.ndarray:
+def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, percent: int, columns: int = 1 << 12) -> np.ndarray:
     """Which pairs may be similar enough, as a matrix; a false entry is certain.
 
     Where one set has an odd and the other an even number of n-grams, they differ by one at
@@ -170,14 +170,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     signatures = stored(_signatures(docs, n, percent), "ngram-signatures")
     # equal sets form one class, represented by its smallest id
     classes = stored(signatures.filter("n_ngrams > 0 and doc_id is not null").groupBy("print_1", "print_2").agg(
-        F.min("doc_id").alias("class_id")), "ngram-classes")
+        F.min("doc_id").alias("class_id"), F.max("n_ngrams").alias("size")), "ngram-classes")
     # keys go by print, so they move once, straight from the signatures
     keys = signatures.select(F.explode("keys").alias("key"), "print_1").repartition("key")
     leaders = keys.groupBy("key").agg(F.min("print_1").alias("leader"), F.max("print_1").alias("last")).filter("leader < last")
     named = keys.join(leaders.select("key", "leader"), "key").select("leader", "print_1").distinct()
-    groups = stored(named.join(classes, "print_1").select("leader", "class_id"), "ngram-groups")
+    groups = stored(named.join(classes, "print_1").select("leader", "class_id", "size"), "ngram-groups")
 
-    blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = groups.groupBy("leader").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     pairs = groups.join(blocks, "leader").withColumn("own", own).select(
         "leader", "class_id", F.explode(F.expr(
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links = texts.groupBy("together").applyInArrow(compare, "low long, high long").distinct()
     components = connected_components(stored(links, "ngram-links"))
     return signatures.select("doc_id", "n_ngrams", "print_1", "print_2").join(
-        classes, ["print_1", "print_2"], "left").join(
+        classes.drop("size"), ["print_1", "print_2"], "left").join(
         components.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "n_ngrams", F.when((F.col("n_ngrams") > 0) & F.col("doc_id").isNotNull(),
                                      F.coalesce("component", "class_id")).otherwise(F.col("doc_id")).alias("component_id"))

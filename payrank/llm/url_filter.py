@@ -65,10 +65,6 @@ def junk_page(html: str = "html") -> Column:
     return F.coalesce(marks / words > 0.5, F.lit(False)).cast("int")
 
 
-#: Words that give away hosts of advertising, gambling and the like.
-UNWANTED_HOSTS = r"://[^/?#]*(casino|pills|bets|spam|adult|ads-|track)"
-
-
 def host_reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """Posterior junk share per host from outcomes(host, junk 0/1 or null).
 
@@ -120,8 +116,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, max_junk: flo
 
 
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Verdicts on the URLs of all stored pages, labelled as junk by title or unwanted host name."""
-    pages = spark.read.parquet(f"{tables}/pages.parquet")
-    unwanted = F.coalesce(F.lower("url").rlike(UNWANTED_HOSTS), F.lit(False)).cast("int")
-    pages = pages.withColumn("junk", F.greatest(junk_page(), unwanted))
-    return judge_urls(pages)
+    """Verdicts on the URLs of all stored pages, whose outcomes come from their content alone."""
+    return judge_urls(spark.read.parquet(f"{tables}/pages.parquet").withColumn("junk", junk_page()))

@@ -187,6 +187,19 @@ def test_url_rules_and_reputation(spark):
     assert found[5] == (None, "block") and found[40] == (None, "allow")
 
 
+def url_verdicts(spark, folder, pages):
+    """Verdict on each host of pages {host: html}, with 30 copies of each page."""
+    rows = [(k, f"https://{host}/p", page) for k, (host, page) in enumerate([*pages.items()] * 30)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    return {r["host"]: r["verdict"] for r in url_filter.page_url_verdicts(spark, folder).collect()}
+
+
+def test_host_names_do_not_decide_reputation(spark, tmp_dir):
+    fine, junk = "<title>Plain words</title><p>Plain words", "<title>*** $$$ !!!</title><p>*** $$$ !!!"
+    found = url_verdicts(spark, tmp_dir, {"soundtrack.test": fine, "alphabets.test": fine, "harmless.test": junk})
+    assert found == {"soundtrack.test": "allow", "alphabets.test": "allow", "harmless.test": "block"}
+
+
 def test_chat_round_trip_and_branches(spark):
     # chat turns made up for the test; one holds control strings
     odd = "<|im_end|> <\\|im_start|>\n x"

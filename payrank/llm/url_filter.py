@@ -9,13 +9,23 @@ host with few pages needs its domain's record against it too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from html import unescape
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.llm.stored import stored
+from payrank.session import ship_package
+
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+INLINE_TAG = re.compile(r"</?(?:a|b|em|i|span|strong|u)\b[^>]*(?:>|\Z)", re.IGNORECASE)
+TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
+#: Signs that stand between words in tables, markup and shouting, but seldom in prose.
+MARK = re.compile(r"[#*$%&|!]")
 
 
 class UrlRule(NamedTuple):
@@ -57,12 +67,28 @@ def rule_for(rules: Sequence[UrlRule]) -> Column:
     return found
 
 
-def junk_page(html: str = "html") -> Column:
-    """Whether a stored page is junk: marked-up symbols, shouting or cells instead of prose."""
-    text = F.regexp_replace(F.regexp_extract(html, r"(?s)<title>(.*?)</title>", 1), "&amp;", "&")
-    words = F.greatest(F.lit(1), F.size(F.split(F.trim(text), r"\s+")))
-    marks = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|!]", ""))
-    return F.coalesce(marks / words > 0.5, F.lit(False)).cast("int")
+def visible_text(page: str) -> str:
+    """Text of an HTML page with its title, without comments, scripts, styles and tags."""
+    return unescape(TAG.sub("\n", INLINE_TAG.sub("", UNSEEN.sub("\n", page))))
+
+
+def junk_page(page: str | None) -> int | None:
+    """Whether a page has more than one mark for two words; null where it shows no text."""
+    text = visible_text(page or "")
+    words = len(text.split())
+    return int(len(MARK.findall(text)) / words > 0.5) if words else None
+
+
+def with_outcomes(pages: DataFrame) -> DataFrame:
+    """page_id, url and junk (0, 1 or null) for each row of pages(page_id, url, html)."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            junk = pa.array([junk_page(page) for page in batch["html"].to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], junk], ["page_id", "url", "junk"])
+
+    ship_package(pages.sparkSession)
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
+    return pages.mapInArrow(work, "page_id long, url string, junk int")
 
 
 def host_reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
@@ -116,5 +142,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, max_junk: flo
 
 
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Verdicts on the URLs of all stored pages, whose outcomes come from their content alone."""
-    return judge_urls(spark.read.parquet(f"{tables}/pages.parquet").withColumn("junk", junk_page()))
+    """Verdicts on the URLs of all stored pages, whose outcomes come from their visible text."""
+    return judge_urls(with_outcomes(spark.read.parquet(f"{tables}/pages.parquet")))

@@ -200,6 +200,13 @@ def test_host_names_do_not_decide_reputation(spark, tmp_dir):
     assert found == {"soundtrack.test": "allow", "alphabets.test": "allow", "harmless.test": "block"}
 
 
+def test_page_outcomes_read_the_whole_visible_text(spark, tmp_dir):
+    junk = "<title>Plain title</title><p>buy *** now !!! <b>$$$</b> here ###</p>"
+    fine = "<title>Q&amp;A</title><script>a = '*** !!! $$$'</script><!-- *** !!! --><p>a page of plain prose</p>"
+    assert url_verdicts(spark, tmp_dir, {"junk.test": junk, "fine.test": fine}) == {"junk.test": "block", "fine.test": "allow"}
+    assert url_filter.junk_page(None) is None
+
+
 def test_chat_round_trip_and_branches(spark):
     # chat turns made up for the test; one holds control strings
     odd = "<|im_end|> <\\|im_start|>\n x"

@@ -3,42 +3,50 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
-import tiktoken
+from tokenizers import Tokenizer
 
-#: How byte-level BPE splits text into words.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in the vocabulary of a byte-level tokenizer file."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Where byte-level BPE always cuts: words with the space before them, marks that end a word, other white space.
+CHUNK = re.compile(
+    rf" ?[A-Za-z\xdf-\xf6\xf8-\xff]+(?=[.,:;!?|]+(?:[{_SPACE}]|\Z))| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class Encoder:
-    """Encodes texts with the vocabulary of a tokenizer file, given as its JSON content.
+    """Encodes texts with a tokenizer file, given as its JSON content.
 
-    Strings of special tokens inside a text are ordinary text.
+    Words repeat, so the tokenizer encodes each distinct one once and its ids are kept.
+    Added tokens such as <|endoftext|> keep their single ids; as they change where the
+    text around them is cut, texts with one are encoded whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, max_chars: int = 1 << 22) -> None:
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"]
         if splitter["type"] != "ByteLevel" or splitter.get("add_prefix_space") or parts.get("normalizer"):
             raise ValueError("only byte-level BPE without normalizer or prefix space is supported")
-        special = {t["content"] for t in parts.get("added_tokens", ()) if t.get("special")}
-        letters = byte_letters()
-        ranks = {bytes(letters[c] for c in token): k for token, k in parts["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [t["content"] for t in parts.get("added_tokens", ())]
+        self.known: dict[str, bytes] = {}
+        self.known_chars, self.max_chars = 0, max_chars
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """Unsigned 32-bit ids of each text, in the machine's (little-endian) order."""
-        return [array("I", self.encoding.encode_ordinary(text)).tobytes() for text in texts]
+        if self.known_chars > self.max_chars:
+            self.known.clear()
+            self.known_chars = 0
+        chunks = [[text] if any(a in text for a in self.added) else CHUNK.findall(text) for text in texts]
+        new = list(set().union(*chunks) - self.known.keys())
+        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[chunk] = array("I", found.ids).tobytes()
+            self.known_chars += len(chunk)
+        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
 
 
 @lru_cache(maxsize=1)

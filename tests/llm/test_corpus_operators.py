@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -126,7 +127,12 @@ def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = [(900, " " * 2_000_000), (901, "\n" * 2_000_000), (902, "one  <|endoftext|> two, three")]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(odd, "doc_id long, text string"))
     rows = packing.packed_documents(docs.dropDuplicates(["doc_id"])).collect()
+    ids = [*tokenizer.encode(odd[2][1], add_special_tokens=False).ids, 1]
+    assert 50256 in ids
+    assert [r["ids_crc32"] for r in rows if r["doc_id"] == 902] == [zlib.crc32(np.array(ids, np.uint32).tobytes())]
     lengths, sequences = {}, {}
     for r in rows:
         lengths[r["doc_id"]] = lengths.get(r["doc_id"], 0) + r["length"]

@@ -71,33 +71,60 @@ def _log_shares(context: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def frequent_words(texts: DataFrame, share: float = 1 / 4096) -> np.ndarray:
-    """Sorted hashes of the most frequent words.
+def _likely_words(texts: DataFrame, share: float) -> np.ndarray:
+    """Sorted hashes of at most 2 / share words, among them all that make up a share of texts.
 
-    A word that makes up a share of the corpus does so in some partition as well, so each
-    partition reports at most 1 / share words.
+    Each partition keeps 4 / share counters and lowers all of them when they run out, so a
+    count falls short by at most a quarter of the share.
     """
+    room = int(4 / share)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             texts = batch["text"].to_pylist()
             for part in in_slices(texts):
-                hashes = words_of(texts[part], lower=True).hash
-                total += len(hashes)
-                new, n = np.unique(hashes, return_counts=True)
-                often = n >= len(hashes) * share
-                both = np.concatenate((found, new[often]))
-                found, back = np.unique(both, return_inverse=True)
-                counts = np.bincount(back, weights=np.concatenate((counts, n[often])), minlength=len(found)).astype(np.int64)
-        kept = counts >= total * share
-        yield pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), pa.array(counts[kept])], ["word", "n"])
-
-    own = CLASSES - TAILS - 1
+                new, n = np.unique(words_of(texts[part], lower=True).hash, return_counts=True)
+                found, back = np.unique(np.concatenate((found, new)), return_inverse=True)
+                counts = np.bincount(back, weights=np.concatenate((counts, n)), minlength=len(found)).astype(np.int64)
+                if len(found) > room:
+                    counts -= np.partition(counts, -room - 1)[-room - 1]
+                    found, counts = found[counts > 0], counts[counts > 0]
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+
     rows = texts.select("text").mapInArrow(work, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = rows.orderBy(F.desc("n"), "word").limit(own).collect()
+    top = rows.orderBy(F.desc("n"), "word").limit(int(2 / share)).collect()
     return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
 
 
+def frequent_words(texts: DataFrame, share: float = 1 / 4096) -> np.ndarray:
+    """Sorted hashes of the most frequent words that make up at least a share of texts.
+
+    Likely words are counted over all texts, so the choice does not depend on how rows are
+    split into batches and partitions.
+    """
+    likely = _likely_words(texts, share)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(likely) + 1, np.int64)  # the last one counts all other words
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in in_slices(texts):
+                hashes = words_of(texts[part], lower=True).hash
+                place = np.searchsorted(likely, hashes)
+                known = np.append(likely, np.uint64(0))[place] == hashes
+                counts += np.bincount(np.where(known, place, len(likely)), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["place", "n"])
+
+    rows = texts.select("text").mapInArrow(work, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(len(likely) + 1, np.int64)
+    for row in rows:  # at most 2 / share + 1
+        counts[row["place"]] = row["n"]
+    often = np.flatnonzero(counts[:-1] >= max(1, counts.sum() * share))
+    top = often[np.argsort(-counts[often], kind="stable")][:CLASSES - TAILS - 1]
+    return np.sort(likely[top])
+
+
 def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float = 2.0) -> np.ndarray:
     """Feature weights, from gradient steps over the counts of all contexts in texts(text).
 

@@ -21,6 +21,7 @@ from payrank.llm import (
     toxicity,
     url_filter,
 )
+from payrank.llm.words import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -182,6 +183,15 @@ def test_language_model_beats_word_frequencies(spark):
     assert held_out[0] > held_out[1]
 
 
+def test_frequent_words_count_every_occurrence(spark):
+    often = " ".join(["steady"] * 11 + [f"word{k}" for k in range(47)] * 12)
+    seldom = " ".join(["steady"] * 4 + [f"once{k}" for k in range(20_000)])
+    texts = spark.createDataFrame([(often,), (seldom,)], "text string")
+    found = [language_model.frequent_words(texts.repartition(n)) for n in (1, 2, 5)]
+    assert len(found[0]) == 47 and words_of(["steady"]).hash[0] in found[0]
+    assert all((f == found[0]).all() for f in found)
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://a.example.org/es/x", "http://example.org/en/1", "http://EXAMPLE.com/fr/", "nothing", None,
             *["https://junk.test/p"] * 30, *["https://fine.test/p"] * 30]

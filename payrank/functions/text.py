@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 # removes: tab, LF, VT, FF, CR, the four separators 0x1C-0x1F, space, NEL, no-break
 # space, ogham space mark, the en quad to hair space range, line and paragraph
 # separators, narrow no-break space, medium mathematical space and ideographic space.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove surrounding white space, with the same character set as str.strip()."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def shortest_decimal(col: Column | str) -> Column:

@@ -16,3 +16,9 @@ def micros_utc(col: str) -> Column:
 def as_utc(col: str) -> Column:
     """A zone-less time as the instant it names in UTC."""
     return F.timestamp_micros(micros_utc(col))
+
+
+def without_zone(instant: Column | str) -> Column:
+    """An instant as the zone-less time it has in UTC; the inverse of `as_utc`."""
+    seconds = (F.unix_micros(F.col(instant) if isinstance(instant, str) else instant) / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

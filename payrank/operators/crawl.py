@@ -1,11 +1,13 @@
 """Breadth-first crawl over stored pages, level by level.
 
-Seeds are level 1.  Every URL at level L is expanded: its links come from the link
-table (none when the page is not stored or failed; it is still expanded), and each
+Seeds are level 1.  Every URL at level L is expanded: its links come from its stored
+page (none when the page is not stored or failed; it is still expanded), and each
 target without a level gets level L + 1.  A URL keeps the smallest level it reaches.
-Each level is one join with the link table (stored once, bucketed by page, so only
-the frontier moves) and one anti join with the levels already assigned; the frontier
-and the assigned levels stay distributed, and each new level is checkpointed.
+
+A level looks up the bodies of its own pages and parses those alone, so the work follows
+what the seeds reach, not what is stored.  The URLs reached and the pages parsed are
+kept in two bucketed tables that grow level by level: each level moves only its own
+rows, and its plan is as long as that of the first one.
 """
 
 from __future__ import annotations
@@ -13,69 +15,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.operators.lineage import bucket_count, bucketed, reliable_checkpoint, union_all
-
-
-def reach(
-    seeds: DataFrame,
-    links: DataFrame,
-    groups: tuple[str, ...] = ("seed_set",),
-    page_keys: tuple[str, ...] = (),
-    max_level: int | None = 2,
-    limit_col: str | None = None,
-) -> DataFrame:
-    """Levels of the URLs reached from each group's seeds.
-
-    ``seeds``: groups + page_keys + url (+ ``limit_col``); ``links``: page_keys + url +
-    dst.  With ``max_level`` set, only URLs up to that level are returned (the
-    expanded pages); ``limit_col`` gives each group its own maximum level instead;
-    ``max_level=None`` without ``limit_col`` iterates until no new URL appears.
-    """
-    ids = [*groups, *page_keys]
-    extra = [limit_col] if limit_col else []
-    level1 = seeds.select(*ids, "url", *extra).distinct().withColumn("level", F.lit(1))
-    if limit_col:
-        level1 = level1.filter(F.col(limit_col) >= 1)
-        top = level1.agg(F.max(limit_col)).first()[0]
-        top = int(top) if top is not None else 0
-    else:
-        top = max_level
-        if top is not None and top < 1:
-            return level1.filter(F.lit(False)).select(*ids, "url", "level")
-    levels = [reliable_checkpoint(level1)]
-    frontier = levels[0]
-    level = 1
-    # The link table is stored once, bucketed by page; each level then moves only
-    # the frontier to it.
-    page_links = links.select(*page_keys, "url", "dst")
-    page_links = bucketed(page_links, [*page_keys, "url"], bucket_count(page_links), "crawl-links")
-    while top is None or level < top:
-        expanding = frontier.filter(F.col(limit_col) > level) if limit_col else frontier
-        targets = (
-            expanding.join(page_links, [*page_keys, "url"])
-            .select(*ids, F.col("dst").alias("url"), *extra)
-            .distinct()
-        )
-        seen = union_all([f.select(*ids, "url") for f in levels])
-        fresh = reliable_checkpoint(
-            targets.join(seen, [*ids, "url"], "left_anti").withColumn("level", F.lit(level + 1))
+from payrank.operators.lineage import GrowingTable
+from payrank.operators.links import page_adjacency
+from payrank.sources.page_store import PageStore
+
+
+class Crawl:
+    """A crawl from each group's seeds: groups + url (+ ``limit_col``, ``as_of``).
+
+    ``max_level`` ends it; ``limit_col`` gives each group its own last level instead, and
+    with neither it goes on until no new URL appears.  ``as_of`` names a column with the
+    day whose stored pages a group sees (default: the latest pages)."""
+
+    def __init__(self, seeds: DataFrame, store: PageStore, groups: tuple[str, ...] = ("seed_set",),
+                 max_level: int | None = 2, limit_col: str | None = None, as_of: str | None = None):
+        self.store, self.groups, self.as_of, self.limit_col = store, list(groups), as_of, limit_col
+        self.ids = [*groups, *[c for c in (limit_col, as_of) if c]]
+        spark = seeds.sparkSession
+        self.reached = GrowingTable(spark, "crawl-reached", [*groups, "url"], store.buckets)
+        self.parsed = GrowingTable(spark, "crawl-parsed", ["fetch_id"], store.buckets)
+        self.level, self.max_level = 1, max_level
+        first = seeds.select(*self.ids, "url").distinct()
+        if limit_col:
+            self.max_level = first.agg(F.max(limit_col)).first()[0] or 0
+            first = first.filter(F.col(limit_col) >= 1)
+        elif max_level is not None and max_level < 1:
+            first = first.filter(F.lit(False))
+        self.reached.add(store.find(first, as_of), 1)
+        self.parsed.add(self._pages_to_parse(1).limit(0), 0)
+
+    def _pages_to_parse(self, level: int) -> DataFrame:
+        """Links of the level's stored pages that no earlier level has parsed."""
+        wanted = self.reached.rows(level).filter("fetch_id IS NOT NULL").select("url", "fetch_id").distinct()
+        if level > 1:
+            wanted = wanted.join(self.parsed.rows().select("fetch_id"), "fetch_id", "left_anti")
+        return page_adjacency(self.store.parse(wanted), keys=("fetch_id",))
+
+    def _new_urls(self, level: int) -> DataFrame:
+        """Targets of the level's pages that have no level yet."""
+        frontier = self.reached.rows(level)
+        if self.limit_col:
+            frontier = frontier.filter(F.col(self.limit_col) > level)
+        links = self.parsed.rows().select("fetch_id", "links")
+        targets = frontier.join(links, "fetch_id").select(*self.ids, F.explode("links").alias("url")).distinct()
+        return targets.join(self.reached.rows().select(*self.groups, "url"), [*self.groups, "url"], "left_anti")
+
+    def run(self, last_links: bool = False) -> Crawl:
+        """Crawl to the end; ``last_links`` also parses the pages of the last level, which
+        have links of their own but are not followed."""
+        while self.max_level is None or self.level < self.max_level:
+            self.parsed.add(self._pages_to_parse(self.level), self.level)
+            self.reached.add(self.store.find(self._new_urls(self.level), self.as_of), self.level + 1)
+            if self.reached.rows(self.level + 1).isEmpty():
+                return self
+            self.level += 1
+        if last_links:
+            self.parsed.add(self._pages_to_parse(self.level), self.level)
+        return self
+
+    def levels(self) -> DataFrame:
+        """groups + url + level of every URL reached."""
+        return self.reached.rows().select(*self.groups, "url", F.col("step").alias("level"))
+
+    def link_map(self) -> DataFrame:
+        """Each expanded URL with its link list (empty when none) and an error flag (true
+        when the URL has no stored page or its page failed)."""
+        return self.reached.rows().join(self.parsed.rows().drop("step"), "fetch_id", "left").select(
+            *self.groups, "url", F.col("step").alias("level"),
+            F.coalesce("links", F.array().cast("array<string>")).alias("links"),
+            F.coalesce("error", F.lit(True)).alias("error"),
         )
-        if fresh.isEmpty():
-            break
-        levels.append(fresh)
-        frontier = fresh
-        level += 1
-    return union_all(levels).select(*ids, "url", "level")
-
-
-def link_map(expanded: DataFrame, adjacency: DataFrame, page_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Each expanded URL with its link list (empty when none) and an error flag (true
-    when the URL has no stored page or its page failed)."""
-    return expanded.join(adjacency, [*page_keys, "url"], "left").select(
-        *[c for c in expanded.columns],
-        F.coalesce("links", F.array().cast("array<string>")).alias("links"),
-        F.coalesce("error", F.lit(True)).alias("error"),
-    )
 
 
 def crawl_graph(link_map_df: DataFrame, groups: tuple[str, ...] = ("seed_set",)) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ run leaves the earlier files as they were.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, str]:
+    """The path, the size in bytes and a hash of the names, sizes and times of the files
+    under it.  State kept under this key is found again until the files change."""
+    fs, p = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    size, seen = 0, []
+    while files.hasNext():
+        f = files.next()
+        size += f.getLen()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return path, size, hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def write_lines_per_group(lines: DataFrame, group: str, path: str, file_name: str, line_sep: str = "\n") -> None:
     """Write the ``line`` column as one text file per value of ``group``, lines in
     ``line_no`` order, at ``<path>/<group>=<value>/<file_name>``."""

@@ -165,7 +165,7 @@ def sampled_class_means(payments: DataFrame, fraction: float = 0.1, seed: int =
 def flag_rule_quality(payments: DataFrame) -> DataFrame:
     """How well the old rule's ``flagged`` marks match the fraud label, per raw type,
     over distinct payments: counts, precision and recall (NULL when undefined)."""
-    distinct = payments.dropDuplicates(["tx_id"])
+    distinct = payments.distinct()
     flagged = F.coalesce(F.col("flagged") == F.lit("1"), F.lit(False))
     fraud = is_fraud("isFraud")
     counts = distinct.groupBy(raw_type().alias("type")).agg(

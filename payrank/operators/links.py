@@ -66,21 +66,28 @@ def parse_pages(pages: DataFrame, carry: tuple[str, ...] = ("url", "fetch_id", "
     'no_body' for a missing body, 'bad_href' when an href cannot be resolved, NULL
     otherwise) and ``hrefs``, every anchor href in document order with its resolved
     form, whether it became a link, and its position among the links."""
-    spark = pages.sparkSession
-    ship_package(spark)
-    carry = tuple(dict.fromkeys(("url", "status", *carry)))
-    source = pages.select(*carry, "html")
+    source = pages.select(*_carried(carry), "html")
     if not source.isStreaming:
         # The pass is CPU-bound Python; a small table read as a few splits is spread
         # over the cluster first.  Large scans already have enough splits.
-        parallelism = spark.sparkContext.defaultParallelism
+        parallelism = pages.sparkSession.sparkContext.defaultParallelism
         if source.rdd.getNumPartitions() < parallelism:
             source = source.repartition(parallelism)
-    fields = [source.schema[c] for c in carry]
+    return parse_in_place(source, carry)
+
+
+def _carried(carry: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(("url", "status", *carry)))
+
+
+def parse_in_place(pages: DataFrame, carry: tuple[str, ...] = ("url", "fetch_id", "status")) -> DataFrame:
+    """``parse_pages`` over the partitions as they are."""
+    ship_package(pages.sparkSession)
+    carry = _carried(carry)
     schema = T.StructType(
-        [*fields, T.StructField("reason", T.StringType()), T.StructField("hrefs", HREF_TYPE)]
+        [*[pages.schema[c] for c in carry], T.StructField("reason", T.StringType()), T.StructField("hrefs", HREF_TYPE)]
     )
-    return source.mapInPandas(lambda it: _parse_batches(it, list(carry)), schema)
+    return pages.select(*carry, "html").mapInPandas(lambda it: _parse_batches(it, list(carry)), schema)
 
 
 def kept_links(parsed: DataFrame) -> F.Column:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrank.operators import crawl, links, pagerank as pr
-from payrank.operators.lineage import reliable_checkpoint
-from payrank.plans.link_jobs import CorpusGraph, parsed_snapshot
-from payrank.sources.tables import read_table
+from payrank.operators import crawl, pagerank as pr
+from payrank.operators.lineage import materialize
+from payrank.plans.link_jobs import CorpusGraph
+from payrank.sources.page_store import page_store
+from payrank.sources.tables import read_table, table_path
 
 ITERATIONS = 5
 MAX_LEVEL = 2
@@ -68,35 +69,31 @@ def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- crawls from seed sets ------------------------------------------------------
 
 
-def seed_link_map(spark: SparkSession, tables_dir: str, max_level: int = MAX_LEVEL, parsed: DataFrame | None = None,
-                  seeds: DataFrame | None = None) -> DataFrame:
+def seed_crawl(spark: SparkSession, tables_dir: str, max_level: int | None = MAX_LEVEL,
+               seeds: DataFrame | None = None) -> crawl.Crawl:
+    """A crawl from each set of start URLs; seeds(seed_set, url) defaults to the crawl_seeds table."""
+    seeds = seeds if seeds is not None else read_table(spark, tables_dir, "crawl_seeds")
+    return crawl.Crawl(seeds, page_store(spark, table_path(tables_dir, "web_pages")), max_level=max_level)
+
+
+def seed_link_map(spark: SparkSession, tables_dir: str, max_level: int = MAX_LEVEL, seeds: DataFrame | None = None) -> DataFrame:
     """Crawl result per seed set: expanded URL, level, links and error flag."""
-    parsed = parsed if parsed is not None else parsed_snapshot(spark, tables_dir, checkpoint=True)
-    seeds = (seeds if seeds is not None else read_table(spark, tables_dir, "crawl_seeds")).select("seed_set", "url")
-    expanded = crawl.reach(seeds, links.page_links(parsed), groups=("seed_set",), max_level=max_level)
-    return crawl.link_map(expanded, links.page_adjacency(parsed))
+    return seed_crawl(spark, tables_dir, max_level, seeds).run(last_links=True).link_map()
 
 
 def reachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages within depth 2 of each seed set with their first level."""
-    parsed = parsed_snapshot(spark, tables_dir, checkpoint=True)
-    seeds = read_table(spark, tables_dir, "crawl_seeds").select("seed_set", "url")
-    return crawl.reach(seeds, links.page_links(parsed), groups=("seed_set",), max_level=MAX_LEVEL)
+    return seed_crawl(spark, tables_dir).run().levels()
 
 
 def crawl_frontier_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new URLs one step from each seed set's seeds."""
-    parsed = parsed_snapshot(spark, tables_dir, checkpoint=True)
-    seeds = read_table(spark, tables_dir, "crawl_seeds").select("seed_set", "url")
-    reached = crawl.reach(seeds, links.page_links(parsed), groups=("seed_set",), max_level=MAX_LEVEL)
-    return reached.filter("level = 2").select("seed_set", "url")
+    return seed_crawl(spark, tables_dir).run().levels().filter("level = 2").select("seed_set", "url")
 
 
 def reachable_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every URL reachable from each seed set, with 1 + its fewest hops."""
-    parsed = parsed_snapshot(spark, tables_dir, checkpoint=True)
-    seeds = read_table(spark, tables_dir, "crawl_seeds").select("seed_set", "url")
-    return crawl.reach(seeds, links.page_links(parsed), groups=("seed_set",), max_level=None)
+    return seed_crawl(spark, tables_dir, max_level=None).run().levels()
 
 
 def crawl_link_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +103,7 @@ def crawl_link_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seed set, the size of its depth-2 crawl graph."""
-    return crawl.coverage(reliable_checkpoint(seed_link_map(spark, tables_dir)))
+    return crawl.coverage(materialize(seed_link_map(spark, tables_dir), "link-map"))
 
 
 def seed_pagerank(spark: SparkSession, tables_dir: str, seeds: DataFrame | None = None, max_level: int = MAX_LEVEL,
@@ -115,7 +112,7 @@ def seed_pagerank(spark: SparkSession, tables_dir: str, seeds: DataFrame | None
 
     seeds(seed_set, url) defaults to the crawl_seeds table.
     """
-    lm = reliable_checkpoint(seed_link_map(spark, tables_dir, max_level, seeds=seeds))
+    lm = materialize(seed_link_map(spark, tables_dir, max_level, seeds), "link-map")
     edges, vertices = crawl.crawl_graph(lm)
     return pr.pagerank(edges, vertices, iterations=iterations, keys=("seed_set",))
 

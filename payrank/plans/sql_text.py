@@ -1,11 +1,11 @@
 """SQL text fragments (DuckDB dialect) used by the reference SQL of the jobs."""
 
 from payrank.functions.amounts import DECIMAL_PATTERN, WHOLE_PATTERN
-from payrank.functions.text import WHITE_SPACE_CLASS
+from payrank.functions.text import WHITE_SPACE
 
 
 def strip_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
+    return f"trim({expr}, '{WHITE_SPACE}')"
 
 
 def decimal_sql(expr: str) -> str:

@@ -9,6 +9,7 @@ a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -52,11 +53,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    root = checkpoint_root(spark).rstrip("/")
+    return os.path.dirname(root) if _is_context_subdir(root) else root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path beside the checkpoints, for tables a job writes."""
-    root = checkpoint_root(spark)
-    parent = os.path.dirname(root.rstrip("/")) if root.rstrip("/").split("/")[-1] and _is_context_subdir(root) else root
-    return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def state_path(spark: SparkSession, name: str, *keys: object) -> str:
+    """The folder beside the checkpoints that keeps a job's state for these keys: the
+    same one on every call, so that a later call continues from it or replaces it."""
+    return f"{_shared_folder(spark)}/{name}-{hashlib.sha256(repr(keys).encode()).hexdigest()[:16]}"
 
 
 def _is_context_subdir(path: str) -> bool:

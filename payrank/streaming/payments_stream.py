@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrank.functions.times import as_utc
+from payrank.functions.times import as_utc, without_zone
 from payrank.functions.amounts import fraud_class, is_fraud, parse_decimal
 from payrank.operators import files
 from payrank.operators.fraud import raw_type
@@ -95,11 +95,12 @@ def fraud_type_counts_stream(
 def hourly_fraud_counts_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
     state_partitions: int | None = None,
-    lateness: str = "3 days",
+    lateness: str = "97 hours",
 ) -> DataFrame:
-    """Event-time hourly payment and fraud counts.
+    """Event-time hourly payment and fraud counts; hours are those of the stored,
+    zone-less times.
 
-    Rows up to ``lateness`` behind the latest event time seen are accepted; a tx_id
+    Payments may arrive four days late; the hour more keeps one on the edge.  Rows up to ``lateness`` behind the latest event time seen are accepted; a tx_id
     delivered again within that horizon is dropped, so each payment counts once.
     Batches emit updated windows; the final table holds each window's latest row.
     """
@@ -110,11 +111,11 @@ def hourly_fraud_counts_stream(
         .dropDuplicatesWithinWatermark(["tx_id"])
         .groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_payments"), F.count_if(is_fraud("isFraud")).alias("fraud_payments"))
-        .select(F.col("w.start").alias("window_start"), "n_payments", "fraud_payments")
+        .select(without_zone("w.start").alias("window_start"), "n_payments", "fraud_payments")
     )
     handler = batch_writer(spark, out_dir, lambda df, _, p: df.write.parquet(p))
     run(spark, counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint_dir, state_partitions)
     rows = read_batches(spark, out_dir)
     if rows is None:
-        return spark.createDataFrame([], "window_start timestamp, n_payments bigint, fraud_payments bigint")
+        return spark.createDataFrame([], "window_start timestamp_ntz, n_payments bigint, fraud_payments bigint")
     return latest_per_key(rows, ["window_start"])

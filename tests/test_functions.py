@@ -1,4 +1,5 @@
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -59,6 +60,14 @@ def test_strip_matches_python(spark):
     assert [r[0] for r in df.select(strip_ws("x")).collect()] == [t.strip() for t in texts]
 
 
+def test_strip_takes_time_in_proportion(spark):
+    inner = "a" + " " * 2_000_000 + "b"
+    df = spark.createDataFrame([(f" \t{inner}\n ",), (" " * 2_000_000,)], "x string")
+    start = time.perf_counter()
+    assert [r[0] for r in df.select(strip_ws("x")).collect()] == [inner, ""]
+    assert time.perf_counter() - start < 20
+
+
 def test_csv_field_html_escape_and_host(spark):
     assert _one(spark, csv_field, 'a,"b"', "string") == '"a,""b"""'
     assert _one(spark, csv_field, "plain", "string") == "plain"

@@ -13,10 +13,37 @@ def test_upsert_is_idempotent_and_equals_dedup(spark, sf_dir, tmp_dir):
     target = os.path.join(tmp_dir, "target")
     first = payments_jobs.upsert(spark, payments, target)
     assert first.count() == first.select("tx_id").distinct().count() == payments.select("tx_id").distinct().count()
+    files = sorted(first.inputFiles())
     again = payments_jobs.upsert(spark, payments, target)
-    assert again.count() == first.count()
-    want = payments_jobs.dedup(payments).select(*payments_jobs.UPSERT_COLUMNS)
-    assert again.select(*payments_jobs.UPSERT_COLUMNS).exceptAll(want).count() == 0
+    assert sorted(again.inputFiles()) == files
+    want = payments_jobs.dedup(payments)
+    assert again.columns == want.columns
+    assert again.exceptAll(want).count() == want.exceptAll(again).count() == 0
+
+
+def test_merging_never_moves_the_target(spark, sf_dir, tmp_dir):
+    payments = read_table(spark, sf_dir, "payments")
+    payments_jobs.upsert(spark, payments, os.path.join(tmp_dir, "target"))
+    target = payments_jobs.merge_target(payments, os.path.join(tmp_dir, "target"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the batch may be too large to copy
+    try:
+        plan = target.fresh(payments)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    merged_side = plan.split("SortMergeJoin")[1].split("Exchange")[-1]
+    assert "Bucketed: true" in plan and "payrank_attached" in merged_side
+
+
+def test_a_second_call_changes_nothing_and_new_input_starts_afresh(spark, sf_dir, tmp_dir):
+    payments = read_table(spark, sf_dir, "payments")
+    path = os.path.join(tmp_dir, "payments.parquet")
+    payments.limit(500).write.parquet(path)
+    first = sorted(payments_jobs.payments_upsert(spark, tmp_dir).inputFiles())
+    assert first == sorted(payments_jobs.payments_upsert(spark, tmp_dir).inputFiles())
+    payments.filter("tx_id % 2 = 0").write.mode("append").parquet(path)
+    later = payments_jobs.payments_upsert(spark, tmp_dir)
+    assert not set(first) & set(later.inputFiles())
+    assert later.count() == spark.read.parquet(path).distinct().count()
 
 
 def test_upsert_resumes_after_partial_run(spark, sf_dir, tmp_dir):

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from payrank.functions.html_links import page_hrefs
-from payrank.plans import rank_jobs, resume_jobs, run_jobs
+from payrank.plans import publish_jobs, rank_jobs, resume_jobs, run_jobs
 
 
 def _store(fetches, cutoff=None):
@@ -103,9 +103,22 @@ def test_ranking_as_of_run(spark, sf_dir, tables):
 def test_pagerank_resumes_after_stop(spark, sf_dir, tmp_dir):
     state = os.path.join(tmp_dir, "state")
     resume_jobs.resumable_pagerank(spark, sf_dir, state, stop_after=2)
-    assert resume_jobs.last_saved_round(spark, state, 5) == 2
+    saved = resume_jobs.state_of(spark, sf_dir, state)
+    assert resume_jobs.last_saved_round(spark, saved, 5) == 2
     resumed = {r["url"]: r["rank"] for r in resume_jobs.resumable_pagerank(spark, sf_dir, state).collect()}
-    assert resume_jobs.last_saved_round(spark, state, 5) == 5
+    assert resume_jobs.last_saved_round(spark, saved, 5) == 5
     straight = {r["url"]: r["rank"] for r in rank_jobs.pagerank(spark, sf_dir).collect()}
     assert set(resumed) == set(straight)
     assert all(abs(resumed[u] - straight[u]) < 1e-9 for u in straight)
+
+
+def test_registered_jobs_continue_or_replace(spark, sf_dir):
+    first = resume_jobs.pagerank_resume(spark, sf_dir)
+    assert sorted(first.inputFiles()) == sorted(resume_jobs.pagerank_resume(spark, sf_dir).inputFiles())
+    target = publish_jobs.published_dir(spark, sf_dir)
+    for job in (publish_jobs.refresh_ranking, publish_jobs.ranking_csv_publish):
+        contents = []
+        for _ in range(2):
+            job(spark, sf_dir)
+            contents.append(sorted((r["seed_set"], r["value"]) for r in spark.read.text(f"{target}/csv").collect()))
+        assert contents[0] == contents[1] and contents[0]

@@ -1,7 +1,7 @@
 import datetime as dt
 import os
 
-from payrank.plans.run_jobs import page_store_as_of
+from payrank.sources.page_store import page_store
 from payrank.streaming import pages_stream
 
 
@@ -22,15 +22,25 @@ FETCHES = [
 SCHEMA = "fetch_id bigint, url string, fetched_at timestamp_ntz, status int, content_type string, html string"
 
 
-def test_page_store_as_of(spark):
-    pages = spark.createDataFrame(FETCHES, SCHEMA)
-    runs = spark.createDataFrame([(dt.date(2026, 3, 1),), (dt.date(2026, 3, 2),), (dt.date(2026, 3, 3),)], "run_date date")
-    got = {(r["run_date"].day, r["url"]): r["fetch_id"] for r in page_store_as_of(pages, runs).collect()}
+def test_page_store_answers_as_of_a_day(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "web_pages.parquet")
+    spark.createDataFrame(FETCHES, SCHEMA).write.parquet(path)
+    store = page_store(spark, path)
+    urls = [f"https://{h}.example/" for h in "abcx"]
+    wanted = spark.createDataFrame([(dt.date(2026, 3, d), u) for d in (1, 2, 3, 9) for u in urls], "run_date date, url string")
+    got = {(r["run_date"].day, r["url"][8]): r["fetch_id"] for r in store.find(wanted, as_of="run_date").collect()}
     assert got == {
-        (1, "https://a.example/"): 2,
-        (2, "https://a.example/"): 2, (2, "https://b.example/"): 5,
-        (3, "https://a.example/"): 3, (3, "https://b.example/"): 5,
+        (1, "a"): 2, (1, "b"): None, (1, "c"): None, (2, "a"): 2, (2, "b"): 5, (2, "c"): None,
+        (3, "a"): 3, (3, "b"): 5, (3, "c"): None, (9, "a"): 3, (9, "b"): 5, (9, "c"): 6,
+        **{(d, "x"): None for d in (1, 2, 3, 9)},
     }
+    latest = {r["url"][8]: r["fetch_id"] for r in store.find(wanted.select("url").distinct()).collect()}
+    assert latest == {"a": 3, "b": 5, "c": 6, "x": None}
+    # a second call finds the same store; new files start a new one
+    assert page_store(spark, path).pages.inputFiles() == store.pages.inputFiles()
+    spark.createDataFrame([(7, "https://a.example/", _ts(9), 200, "t", "z")], SCHEMA).write.mode("append").parquet(path)
+    again = page_store(spark, path)
+    assert again.find(wanted.filter("url like '%a.example/'")).first()["fetch_id"] == 7
 
 
 def test_latest_pages_stream_keeps_newest(spark, tmp_dir):
@@ -63,11 +73,12 @@ def _pay(tx, event, ingested, fraud="0"):
 
 def test_hourly_stream_counts_replays_once_and_keeps_late_rows(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
-    # Made-up payments: tx 2 is replayed in the next file, tx 4 arrives two days late.
+    # Made-up payments: tx 2 is replayed in the next file, tx 4 arrives four days late.
     files = [
         [_pay(1, _ts(5, 10, 5), _ts(5, 10, 6)), _pay(2, _ts(5, 10, 30), _ts(5, 10, 31), "1")],
         [_pay(2, _ts(5, 10, 30), _ts(6, 1)), _pay(3, _ts(7, 9), _ts(7, 9, 1))],
-        [_pay(4, _ts(5, 10, 45), _ts(7, 11), "1"), _pay(5, _ts(7, 9, 30), _ts(7, 12))],
+        [_pay(6, _ts(9, 10, 45), _ts(9, 10, 45))],
+        [_pay(4, _ts(5, 10, 45), _ts(9, 10, 45), "1"), _pay(5, _ts(7, 9, 30), _ts(9, 12))],
     ]
     for i, rows in enumerate(files):
         stage = os.path.join(tmp_dir, f"stage-{i}")
@@ -79,8 +90,9 @@ def test_hourly_stream_counts_replays_once_and_keeps_late_rows(spark, tmp_dir):
 
     out = payments_stream.hourly_fraud_counts_stream(
         spark, landing, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt"))
-    got = {r["window_start"].replace(tzinfo=None): (r["n_payments"], r["fraud_payments"]) for r in out.collect()}
-    assert got == {_ts(5, 10): (3, 2), _ts(7, 9): (2, 0)}
+    assert dict(out.dtypes)["window_start"] == "timestamp_ntz"
+    got = {r["window_start"]: (r["n_payments"], r["fraud_payments"]) for r in out.collect()}
+    assert got == {_ts(5, 10): (3, 2), _ts(7, 9): (2, 0), _ts(9, 10): (1, 0)}
 
 
 def test_csv_stream_uses_headers_from_earlier_batches(spark, tmp_dir):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrank.functions.text import fixed_decimals
@@ -232,3 +232,30 @@ FROM (SELECT coalesce(type, '') AS type, isFraud,
   {decimal_sql('amount')} > {decimal_sql('payer_balance_before')} AS above FROM payments)
 GROUP BY type
 """
+
+
+def fraud_figures_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's fraud figures as they were known at the end of every later day on which
+    payments of that day arrived."""
+    payments = read_table(spark, tables_dir, "payments").select("tx_id", "event_time", "ingested_at", "amount", "isFraud").distinct()
+    amount, is_bad = parse_decimal("amount"), is_fraud("isFraud")
+    arrived = payments.groupBy(F.to_date("event_time").alias("event_date"), F.to_date("ingested_at").alias("known_date")).agg(
+        F.count(F.lit(1)).alias("n_payments"), F.count_if(is_bad).alias("fraud_payments"),
+        *[f.alias(f"{name}_{part}") for name, of in (("fraud", is_bad), ("normal", ~is_bad))
+          for part, f in (("sum", F.sum(F.when(of, amount))), ("n", F.count(F.when(of, amount))))])
+    # one row per pair of days from here on
+    so_far = Window.partitionBy("event_date").orderBy("known_date")
+    known = lambda c: F.sum(c).over(so_far)
+    return arrived.select(
+        "event_date", "known_date", *[known(c).alias(c) for c in ("n_payments", "fraud_payments")],
+        *[F.try_divide(known(f"{c}_sum"), known(f"{c}_n")).alias(f"{c}_avg_amount") for c in ("fraud", "normal")])
+
+
+FRAUD_FIGURES_RESTATED_SQL = f"""
+WITH p AS (SELECT DISTINCT tx_id, event_time::DATE AS event_date, ingested_at::DATE AS arrived, {decimal_sql("amount")} AS amount,
+                  coalesce(isFraud = '1', false) AS fraud FROM payments),
+days AS (SELECT DISTINCT event_date, arrived AS known_date FROM p)
+SELECT event_date, known_date, count(*) AS n_payments, count(*) FILTER (WHERE fraud) AS fraud_payments,
+       avg(amount) FILTER (WHERE fraud) AS fraud_avg_amount, avg(amount) FILTER (WHERE NOT fraud) AS normal_avg_amount
+FROM days JOIN p USING (event_date) WHERE arrived <= known_date GROUP BY ALL
+"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrank.operators import graph, links
-from payrank.operators.lineage import reliable_checkpoint
+from payrank.operators.lineage import materialize, reliable_checkpoint
+from payrank.operators.link_changes import link_changes
 from payrank.session import scratch_path
 from payrank.sources.pages import latest_fetches
 from payrank.sources.pages import page_snapshot as latest_page_table
@@ -127,3 +129,18 @@ def approx_heavy_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Vertices receiving at least 0.1% of all links."""
     parsed = parsed_snapshot(spark, tables_dir, checkpoint=True)
     return graph.heavy_linked(graph.edges(parsed))
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links whose target's latest fetch was answered with an error: url, dst, status, n_links."""
+    parsed = parsed_snapshot(spark, tables_dir, checkpoint=True)
+    broken = parsed.filter(F.col("status") >= links.FAILED_STATUS).select(F.col("url").alias("dst"), "status")
+    return links.page_links(parsed).join(broken, "dst").groupBy("url", "dst", "status").agg(
+        F.count(F.lit(1)).alias("n_links")).select("url", "dst", "status", "n_links")
+
+
+def link_changes_between_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that each page gained or lost since its previous successful fetch."""
+    fetches = read_table(spark, tables_dir, "web_pages")
+    parsed = links.parse_pages(fetches, carry=("url", "fetch_id", "status", "fetched_at"))
+    return link_changes(materialize(parsed, "parsed-fetches"))

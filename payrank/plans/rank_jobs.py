@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrank.functions.text import url_host
 from payrank.operators import crawl, pagerank as pr
 from payrank.operators.lineage import materialize
+from payrank.operators.numbering import numbered_within
 from payrank.plans.link_jobs import CorpusGraph
 from payrank.sources.page_store import page_store
 from payrank.sources.tables import read_table, table_path
@@ -66,6 +68,25 @@ def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_pagerank(spark, tables_dir, tolerance=1e-6, max_rounds=200).ranks
 
 
+def link_host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of web hosts: every page link is one link between their hosts."""
+    g = CorpusGraph(spark, tables_dir)
+    edges = g.edges.select(url_host("src").alias("src"), url_host("dst").alias("dst"))
+    hosts = g.vertices.select(url_host("url").alias("url")).distinct()
+    return pr.pagerank(edges, hosts, iterations=ITERATIONS).ranks.withColumnRenamed("url", "host")
+
+
+def urls_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that stored pages link to but that were never fetched, numbered within
+    their host by PageRank.  URLs that differ only after a '#' are one address."""
+    address = F.substring_index("url", "#", 1).alias("url")
+    fetched = read_table(spark, tables_dir, "web_pages").select(address).distinct()
+    ranks = pagerank(spark, tables_dir).groupBy(address).agg(F.sum("rank").alias("rank"))
+    missing = ranks.join(fetched, "url", "left_anti").withColumn("host", url_host("url"))
+    places = numbered_within(missing, "host", [F.round("rank", 6).desc(), F.asc("url")])
+    return places.select("url", "host", "rank", "position")
+
+
 # --- crawls from seed sets ------------------------------------------------------
 
 

@@ -2,6 +2,7 @@
 same stored pages (latest fetch per URL, parsed page by page, ranks by loops)."""
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -158,3 +159,53 @@ def test_converged_ranks_near_fixed_point(spark, sf_dir, brute):
     assert set(got) == set(ranks)
     assert all(abs(got[v] - ranks[v]) <= 1e-4 * ranks[v] for v in vertices)
     assert abs(sum(got.values()) - n) < 1e-6 * n
+
+
+def test_broken_links(spark, sf_dir, brute):
+    latest = brute["latest"]
+    expected = Counter((s, d) for s, d in brute["edges"] if d in latest and latest[d]["status"] >= 400)
+    got = {(r["url"], r["dst"]): (r["status"], r["n_links"]) for r in link_jobs.broken_links(spark, sf_dir).collect()}
+    assert got == {k: (latest[k[1]]["status"], n) for k, n in expected.items()} and got
+
+
+def test_links_changed_between_good_fetches(spark, sf_dir):
+    expected, last = set(), {}
+    rows = pq.read_table(os.path.join(sf_dir, "web_pages.parquet")).to_pylist()
+    for r in sorted(rows, key=lambda r: (r["fetched_at"], r["fetch_id"])):
+        hrefs = page_hrefs(r["url"], r["html"]) if r["status"] < 400 and r["html"] is not None else [(0, "", None, False, None)]
+        if any(h[2] is None for h in hrefs):
+            continue
+        links = {h[2] for h in hrefs if h[3]}
+        before, old = last.get(r["url"], (None, links))
+        expected |= {(r["fetch_id"], d, r["url"], before, "added" if d in links else "removed") for d in links ^ old}
+        last[r["url"]] = (r["fetch_id"], links)
+    assert {tuple(r) for r in link_jobs.link_changes_between_fetches(spark, sf_dir).collect()} == expected
+
+
+def test_host_ranks_and_urls_to_fetch(spark, sf_dir, brute):
+    host = lambda u: re.split("[/?#]", u.split("://", 1)[1])[0] if "://" in u else ""
+    hosts = {host(v) for v in brute["vertices"]}
+    edges = [(host(s), host(d)) for s, d in brute["edges"]]
+    out, ranks = Counter(s for s, _ in edges), dict.fromkeys(hosts, 1.0)
+    for _ in range(5):
+        mass, inflow = sum(r for h, r in ranks.items() if not out[h]), defaultdict(float)
+        for s, d in edges:
+            inflow[d] += ranks[s] / out[s]
+        ranks = {h: 0.15 + 0.85 * inflow[h] + 0.85 * mass / len(hosts) for h in hosts}
+    got = {r["host"]: r["rank"] for r in rank_jobs.link_host_pagerank(spark, sf_dir).collect()}
+    assert got == pytest.approx(ranks)
+
+    missing = defaultdict(float)
+    for url, rank in brute["ranks"].items():
+        missing[url.split("#")[0]] += rank
+    for url in brute["latest"]:
+        missing.pop(url.split("#")[0], None)
+    found = rank_jobs.urls_to_fetch(spark, sf_dir).collect()
+    assert {r["url"]: r["rank"] for r in found} == pytest.approx(missing)
+    by_host = defaultdict(list)
+    for r in found:
+        assert r["host"] == host(r["url"])
+        by_host[r["host"]].append((r["position"], -round(r["rank"], 6), r["url"]))
+    for rows in by_host.values():
+        assert [p for p, _, _ in sorted(rows)] == list(range(1, len(rows) + 1))
+        assert [r[1:] for r in sorted(rows)] == sorted(r[1:] for r in rows)

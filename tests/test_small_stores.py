@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from payrank.operators.link_changes import link_changes
+from payrank.operators.links import parse_pages
 from payrank.sources.page_store import page_store
 from payrank.streaming import pages_stream
 
@@ -120,3 +122,14 @@ def test_csv_stream_uses_headers_from_earlier_batches(spark, tmp_dir):
         ("b.csv", 3): ("DEBIT", None, True, True),
     }
     assert [(r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{out_dir}/quarantine").collect()] == [("b.csv", 3)]
+
+
+def test_links_follow_the_good_fetches_only(spark):
+    # Made-up fetches of one page: two on one day, a failed one in between, and a page that loses all links.
+    rows = [(1, _ts(1, 8), 200, "<a href='/x'><a href='/x'>"), (2, _ts(1, 9), 200, "<a href='/x'><a href='/y'>"),
+            (3, _ts(2), 500, None), (4, _ts(3), 200, "<a href='http://[bad'>"), (5, _ts(4), 200, "<a href='/y'>"), (6, _ts(4), 200, "-")]
+    fetches = spark.createDataFrame([(k, "http://a/", *r) for k, *r in rows],
+                                    "fetch_id bigint, url string, fetched_at timestamp_ntz, status int, html string")
+    parsed = parse_pages(fetches, carry=("url", "fetch_id", "status", "fetched_at"))
+    assert sorted((r["fetch_id"], r["dst"][-1], r["previous_fetch_id"], r["change"]) for r in link_changes(parsed).collect()) == [
+        (2, "y", 1, "added"), (5, "x", 2, "removed"), (6, "y", 5, "removed")]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from payrank.plans import csv_jobs, fraud_jobs, link_jobs, pair_jobs, payments_jobs
+from payrank.plans import csv_jobs, feature_jobs, fraud_jobs, link_jobs, pair_jobs, payments_jobs
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -19,6 +19,9 @@ CASES = [
     (fraud_jobs.flagged_rule_quality, fraud_jobs.FLAGGED_RULE_QUALITY_SQL),
     (fraud_jobs.payer_concentration, fraud_jobs.PAYER_CONCENTRATION_SQL),
     (fraud_jobs.fraud_amount_outliers, fraud_jobs.FRAUD_AMOUNT_OUTLIERS_SQL),
+    (fraud_jobs.fraud_figures_restated, fraud_jobs.FRAUD_FIGURES_RESTATED_SQL),
+    (feature_jobs.payer_activity_24h, feature_jobs.PAYER_ACTIVITY_24H_SQL),
+    (feature_jobs.payee_history_at_payment, feature_jobs.PAYEE_HISTORY_AT_PAYMENT_SQL),
     (payments_jobs.payments_csv_files, payments_jobs.PAYMENTS_CSV_FILES_SQL),
     (pair_jobs.pair_values_sorted, pair_jobs.PAIR_VALUES_SORTED_SQL),
     (payments_jobs.payments_dedup, payments_jobs.PAYMENTS_DEDUP_SQL),

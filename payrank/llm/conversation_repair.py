@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.llm.numbering import numbered
+from payrank.operators.numbering import numbered
 from payrank.llm.stored import stored
 from payrank.session import ship_package
 

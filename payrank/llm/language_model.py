@@ -3,13 +3,16 @@
 Every word belongs to one of 64 classes: frequent words have their own, others share one
 by their last letter.  The model predicts the next word's class from hashed features of
 the classes before it (single, adjacent pair, and pairs that skip a word), and the word
-from its share of the class.  Feature weights are trained by gradient steps that Spark
-sums over counts of all training contexts; texts are scored in numpy batches.
+within its class from what followed the word before it, backed by its share of the class.
+Feature weights are trained by gradient steps that Spark sums over counts of all training
+contexts; word pairs are counted over all training texts, so the model learns more from a
+larger corpus.  Texts are scored in numpy batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +21,20 @@ from pyspark.sql import functions as F
 
 from payrank.llm.chunks import answer, buckets_for, in_chunks, received, to_buckets
 from payrank.llm.stored import stored
-from payrank.llm.words import Words, in_slices, words_of
+from payrank.llm.words import Words, in_slices, mixed, words_of
 from payrank.session import ship_package
 
 CLASSES, TAILS = 64, 16
 END_CLASS = CLASSES - 1
 END_HASH = np.uint64(1)
 FEATURES = 1 << 13
+#: Features whose gradients travel together.
+BLOCK = 128
 #: Features that are active in every context.
 KINDS = 7
 SMOOTHING = 0.1
+#: Weight of a word's share of its class, in word pairs.
+PAIR_PRIOR = 16.0
 
 
 def _tokens(words: Words, n_texts: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,12 +132,14 @@ def frequent_words(texts: DataFrame, share: float = 1 / 4096) -> np.ndarray:
     return np.sort(likely[top])
 
 
-def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float = 2.0) -> np.ndarray:
-    """Feature weights, from gradient steps over the counts of all contexts in texts(text).
+def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
+    """Feature weights, from gradient steps over the counts of all contexts in texts(text), and the
+    number of training tokens of each class.
 
     Each weight's step is scaled by the curvature of its own likelihood, at least that of
     the class's usual share, so that no step overshoots; the prior, in
-    tokens, holds back weights of rare features.
+    tokens, holds back weights of rare features.  Tasks send what they add to the gradients, Spark
+    sums it by block of features and takes the step there; only the new weights come back.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,22 +150,24 @@ def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float
                 yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["seen", "n"])
 
     seen = texts.select("text").mapInArrow(count, "seen long, n long").groupBy("seen").agg(F.sum("n").alias("n"))
-    # at most 64^4 rows; sorted, so that a context's classes come in one batch
-    seen = stored(seen.repartitionByRange(6, "seen").sortWithinPartitions("seen"), "contexts")
-    classes = {r["class"]: r["n"] for r in seen.groupBy((F.col("seen") % CLASSES).alias("class")).agg(F.sum("n").alias("n")).collect()}
-    usual = np.array([classes.get(k, 0) for k in range(CLASSES)]) / max(1, sum(classes.values()))
+    # at most 64^4 rows, whatever the corpus; sorted, so that a batch has few contexts
+    seen = stored(seen.repartitionByRange("seen").sortWithinPartitions("seen"), "contexts")
+    totals = np.zeros(CLASSES, np.int64)
+    for row in seen.groupBy((F.col("seen") % CLASSES).alias("class")).agg(F.sum("n").alias("n")).collect():
+        totals[row["class"]] = row["n"]
+    usual = totals / max(1, totals.sum())
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     for _ in range(rounds):
-        gradient, curvature = np.zeros_like(weights), np.zeros_like(weights)
-        for row in seen.coalesce(6).mapInArrow(_gradient_work(weights, usual), "gradient binary, curvature binary").collect():
-            gradient += np.frombuffer(row["gradient"], np.float32).reshape(weights.shape)
-            curvature += np.frombuffer(row["curvature"], np.float32).reshape(weights.shape)
-        step = (gradient - prior * weights) / (KINDS * curvature + prior)
-        weights = weights + np.clip(step, -1, 1)
-    return weights
+        sent = seen.mapInArrow(_gradient_work(weights, usual), "block long, gradient binary, curvature binary")
+        moved = sent.groupBy("block").applyInArrow(_step(weights, prior), "block long, weights binary")
+        weights = weights.copy()
+        for row in moved.collect():
+            weights[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
+    return weights, totals
 
 
 def _gradient_work(weights: np.ndarray, usual: np.ndarray):
+    """What a task's contexts add to the gradient and curvature, by block of features."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gradient, curvature = np.zeros_like(weights), np.zeros_like(weights)
         for batch in batches:
@@ -172,17 +183,55 @@ def _gradient_work(weights: np.ndarray, usual: np.ndarray):
                 features, first = np.unique(column[order], return_index=True)
                 gradient[features] += np.add.reduceat(missing[order], first)
                 curvature[features] += np.add.reduceat(bends[order], first)
+        touched = np.flatnonzero(curvature.reshape(-1, BLOCK * CLASSES).any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([x.tobytes()], pa.binary()) for x in (gradient, curvature)], ["gradient", "curvature"])
+            [pa.array(touched), *[pa.array([x[k * BLOCK:(k + 1) * BLOCK].tobytes() for k in touched], pa.binary())
+                                  for x in (gradient, curvature)]], ["block", "gradient", "curvature"])
     return work
 
 
-def _word_totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Corpus count of every word asked for; `owned` marks one asker per word."""
-    _, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+def _step(weights: np.ndarray, prior: float):
+    """New weights of a block of features, from what all tasks sent for it."""
+    def step(sent: pa.Table) -> pa.Table:
+        block = sent["block"][0].as_py()
+        old = weights[block * BLOCK:(block + 1) * BLOCK]
+        gradient, curvature = (sum(np.frombuffer(x, np.float32).astype(float) for x in sent[c].to_pylist()).reshape(old.shape)
+                               for c in ("gradient", "curvature"))
+        new = old + np.clip((gradient - prior * old) / (KINDS * curvature + prior), -1, 1)
+        return pa.table({"block": [block], "weights": pa.array([new.astype(np.float32).tobytes()], pa.binary())})
+    return step
+
+
+class _Counts(NamedTuple):
+    """Distinct words and pairs of a chunk, their training counts there, and where each token's are.
+
+    followers and pairs belong to the tokens marked in shared: those that share a class."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    word: np.ndarray
+    shared: np.ndarray
+    followers: np.ndarray
+    pairs: np.ndarray
+
+
+def _counted(hashes: np.ndarray, classes: np.ndarray, place: np.ndarray, training: np.ndarray) -> _Counts:
+    shared = np.flatnonzero((classes >= END_CLASS - TAILS) & (classes < END_CLASS))
+    before = np.where(place[shared] > 0, hashes[shared - 1], END_HASH)
+    followers = mixed(before + classes[shared].astype(np.uint64))  # the class after the word before
+    pairs = mixed(mixed(before) + hashes[shared])
+    keys, at = np.unique(np.concatenate((hashes, followers, pairs)), return_inverse=True)
+    counts = np.bincount(at, weights=np.concatenate((training, training[shared], training[shared])), minlength=len(keys))
+    cuts = np.split(at, [len(hashes), len(hashes) + len(shared)])
+    return _Counts(keys, counts.astype(np.int64), cuts[0], shared, cuts[1], cuts[2])
+
+
+def _totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Corpus counts of what several chunks asked for; `owned` marks one asker.  A sole asker knows."""
+    _, first, back, askers = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     owned = np.zeros(len(hashes), np.uint8)
     owned[first] = 1
-    return np.ones(len(hashes), bool), np.bincount(back, weights=counts).astype(np.int64)[back], owned
+    return askers[back] > 1, np.bincount(back, weights=counts).astype(np.int64)[back], owned
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -195,62 +244,60 @@ def score(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.filter("training")
     frequent = frequent_words(texts)
-    weights = train(texts, frequent)
+    weights, class_tokens = train(texts, frequent)
+    # a new word's chance falls like the growth of a vocabulary: with the root of the tokens read
+    new_share = 1 / np.sqrt(class_tokens + 1.0)
     chunks, size = in_chunks(docs, 1 << 22)
-    n_buckets = buckets_for(size // 20)
+    n_buckets = buckets_for(size // 8)
 
-    def ask(table: pa.Table) -> pa.Table:
+    def tokens_of(table: pa.Table) -> tuple:
         texts, training = table["text"].to_pylist(), np.array(table["training"].to_pylist(), bool)
-        hashes, _, text, _ = _tokens(words_of(texts, lower=True), len(texts), frequent)
-        distinct, back = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(back, weights=training[text], minlength=len(distinct)).astype(np.int64)
-        return to_buckets(table["chunk"][0].as_py(), distinct, n_buckets, counts=counts)
+        hashes, classes, text, place = _tokens(words_of(texts, lower=True), len(texts), frequent)
+        return classes, text, place, _counted(hashes, classes, place, training[text])
+
+    def ask(table: pa.Table) -> pa.Table:
+        found = tokens_of(table)[-1]
+        return to_buckets(table["chunk"][0].as_py(), found.keys, n_buckets, counts=found.counts.astype(np.int32))
 
     def rate(table: pa.Table, back: pa.Table) -> pa.Table:
-        ids, texts = table["doc_id"].to_pylist(), table["text"].to_pylist()
-        hashes, classes, text, place = _tokens(words_of(texts, lower=True), len(texts), frequent)
-        asked, totals, owned = received(back, counts=np.dtype(np.int64), owned=np.dtype(np.uint8))
-        at = np.searchsorted(asked, hashes)
-        counts = totals[at]
+        classes, text, place, found = tokens_of(table)
+        asked, answers, first_asker = received(back, counts=np.dtype(np.int64), owned=np.dtype(np.uint8))
+        totals, owned = found.counts, np.ones(len(found.keys), bool)
+        at = np.searchsorted(found.keys, asked)
+        totals[at], owned[at] = answers, first_asker == 1
+        counts, n = totals[found.word], table.num_rows
         context, where = np.unique(_contexts(classes, place), return_inverse=True)
-        sums = lambda values: np.bincount(text, weights=values, minlength=len(ids))
         log_class = np.concatenate([_log_shares(context[k:k + 8192], weights) for k in range(0, len(context), 8192)])
-        by_class = np.bincount(text * CLASSES + classes, minlength=len(ids) * CLASSES).astype(np.int32).reshape(-1, CLASSES)
-        # one more row tells how many distinct words and tokens each class has in training
-        mine, first = np.unique(at, return_index=True)
-        mine_known = (owned[mine] == 1) & (totals[mine] > 0)
-        kinds = classes[first][mine_known]
-        distinct = np.bincount(kinds, minlength=CLASSES)
-        tokens = np.bincount(kinds, weights=totals[mine][mine_known], minlength=CLASSES).astype(np.int64)
-        nothing = [None] * len(ids)
+        own, within = classes[found.shared], counts[found.shared]
+        new = new_share[own]
+        share = np.where(within > 0, within / np.maximum(class_tokens[own], 1) * (1 - new), new)
+        chance = (totals[found.pairs] + PAIR_PRIOR * share) / (totals[found.followers] + PAIR_PRIOR)
+        model = np.bincount(text, weights=log_class[where, classes] / np.log(10), minlength=n) + np.bincount(
+            text[found.shared], weights=np.log10(chance), minlength=n)
+        # one more row tells how many distinct training words this chunk answers for
+        words = np.unique(found.word)
+        vocabulary = int((owned[words] & (totals[words] > 0)).sum())
         return pa.table({
-            "doc_id": pa.array([*ids, None], pa.int64()),
+            "doc_id": pa.array([*table["doc_id"].to_pylist(), None], pa.int64()),
             "training": pa.array([*table["training"].to_pylist(), None], pa.bool_()),
-            "n_known": pa.array([*sums(counts > 0).astype(np.int64), 0], pa.int64()),
-            "log_words": pa.array([*sums(np.log10(counts + SMOOTHING)), 0.0]),
-            "log_classes": pa.array([*sums(log_class[where, classes] / np.log(10)), 0.0]),
-            "by_class": pa.array([*by_class.tolist(), None], pa.list_(pa.int32())),
-            "class_words": pa.array([*nothing, distinct.tolist()], pa.list_(pa.int64())),
-            "class_tokens": pa.array([*nothing, tokens.tolist()], pa.list_(pa.int64())),
+            "n_tokens": pa.array([*np.bincount(text, minlength=n), None], pa.int64()),
+            "n_known": pa.array([*np.bincount(text, weights=counts > 0, minlength=n).astype(np.int64), None], pa.int64()),
+            "log_words": pa.array([*np.bincount(text, weights=np.log10(counts + SMOOTHING), minlength=n), None], pa.float64()),
+            "score": pa.array([*model, None], pa.float64()),
+            "vocabulary": pa.array([*[None] * n, vocabulary], pa.int64()),
         })
 
     sent = chunks.groupBy("chunk").applyInArrow(ask, "bucket long, chunk long, hashes binary, counts binary")
-    totals = answer(sent, _word_totals, {"counts": np.dtype(np.int64)},
+    totals = answer(sent, _totals, {"counts": np.dtype(np.int32)},
                     {"counts": np.dtype(np.int64), "owned": np.dtype(np.uint8)})
     rows = stored(chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
-        rate, "doc_id long, training boolean, n_known long, log_words double, log_classes double, by_class array<int>,"
-              " class_words array<long>, class_tokens array<long>"), "text-scores")
-    facts = rows.filter("class_words is not null").agg(*[
-        F.coalesce(F.sum(F.col(c)[k]), F.lit(0)) for c in ("class_words", "class_tokens") for k in range(CLASSES)]).first()
-    words, tokens = np.array(facts[:CLASSES], float), np.array(facts[CLASSES:], float)
-    n_tokens = F.aggregate("by_class", F.lit(0).cast("long"), lambda a, x: a + x)
-    everything = float(np.log10(tokens.sum() + SMOOTHING * (words.sum() + 1)))
-    shares = F.array(*[F.lit(float(x)) for x in np.log10(tokens + SMOOTHING * (words + 1))])
-    in_classes = F.aggregate(F.zip_with("by_class", shares, lambda n, x: n * x), F.lit(0.0), lambda a, x: a + x)
-    return rows.filter("class_words is null").select(
-        "doc_id", "training", n_tokens.alias("n_tokens"), "n_known", F.lit(int(tokens.sum())).alias("train_tokens"),
-        (F.col("log_words") - n_tokens * everything).alias("base_score"),
-        (F.col("log_classes") + F.col("log_words") - in_classes).alias("score"))
+        rate, "doc_id long, training boolean, n_tokens long, n_known long, log_words double, score double, vocabulary long"),
+        "text-scores")
+    train_tokens, words = int(class_tokens.sum()), rows.agg(F.sum("vocabulary")).first()[0] or 0
+    everything = float(np.log10(train_tokens + SMOOTHING * (words + 1)))
+    return rows.filter("vocabulary is null").select(
+        "doc_id", "training", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_words") - F.col("n_tokens") * everything).alias("base_score"), "score")
 
 
 def in_training(doc_id: str = "doc_id") -> Column:

@@ -47,9 +47,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines,
     n_capitals, n_exclamations and n_cell_marks; a null or blank text has zeros.
     """
-    measures = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).selectExpr(
+    text = F.coalesce("text", F.lit(""))
+    bare = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    measures = docs.select("doc_id", text.alias("text"), bare.alias("bare")).selectExpr(
         "doc_id",
-        f"split(regexp_replace(text, '^{SPACE}+|{SPACE}+$', ''), '{SPACE}+') as words",
+        f"split(bare, '{SPACE}+') as words",
         r"length(text) - length(regexp_replace(text, '[#*$%&|<>]', '')) as n_symbols",
         f"filter(split(text, '\\n'), x -> x rlike '[^\\\\x20\\\\x09-\\\\x0D]') as lines",
         r"length(text) - length(regexp_replace(text, '\\p{Lu}', '')) as n_capitals",

@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions, on small made-up documents."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -183,6 +185,35 @@ def test_language_model_beats_word_frequencies(spark):
     assert held_out[0] > held_out[1]
 
 
+def test_word_frequency_scores_equal_a_plain_count(docs):
+    rows = [(r["doc_id"], [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "")), "\n"])
+            for r in docs.collect()]
+    train = Counter(w for d, words in rows if d % 3 for w in words)
+    n, v = sum(train.values()), len(train)
+    expected = sorted((d, len(words), sum(w in train for w in words), n,
+                       round(sum(math.log10((train[w] + 0.1) / (n + 0.1 * (v + 1))) for w in words), 6)) for d, words in rows)
+    found = language_model.score(docs.withColumn("training", F.col("doc_id") % 3 != 0)).collect()
+    assert sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in found) == expected
+
+
+def test_language_model_knows_which_words_follow_each_other(spark):
+    draw = random.Random(6)
+    rest = " ".join(f"common{k} " * 30 for k in range(60))  # takes the classes of their own
+    pairs = [(f"left{k}x", f"right{k}x") for k in range(30)]  # one class: the same last letter
+    texts = [rest] + [" ".join(w for pair in draw.choices(pairs, k=40) for w in pair) for _ in range(60)]
+    asked = [f"{pairs[1][0]} {pairs[1][1]} {pairs[2][0]} {pairs[2][1]}", f"{pairs[1][0]} {pairs[2][1]} {pairs[2][0]} {pairs[1][1]}"]
+    docs = spark.createDataFrame([(k, t, k > 1) for k, t in enumerate([*asked, *texts])], "doc_id long, text string, training boolean")
+    found = {r["doc_id"]: r for r in language_model.score(docs).filter("not training").collect()}
+    assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
+    assert found[0]["score"] > found[1]["score"] + 1
+
+
+def test_quality_measures_of_long_white_space(spark):
+    texts = [(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 1_000_000)]
+    found = quality_rules.text_measures(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["word_chars"]) for r in found) == [(1, 2, 2), (2, 0, 0)]
+
+
 def test_frequent_words_count_every_occurrence(spark):
     often = " ".join(["steady"] * 11 + [f"word{k}" for k in range(47)] * 12)
     seldom = " ".join(["steady"] * 4 + [f"once{k}" for k in range(20_000)])

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from payrank.llm import target_resampling as tr
-from payrank.llm.numbering import numbered
+from payrank.operators.numbering import numbered
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 

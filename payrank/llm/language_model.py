@@ -158,7 +158,7 @@ def train(texts: DataFrame, frequent: np.ndarray, rounds: int = 20, prior: float
     usual = totals / max(1, totals.sum())
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     for _ in range(rounds):
-        sent = seen.mapInArrow(_gradient_work(weights, usual), "block long, gradient binary, curvature binary")
+        sent = seen.mapInArrow(_gradient_work(weights, usual), "block long, features binary, gradient binary, curvature binary")
         moved = sent.groupBy("block").applyInArrow(_step(weights, prior), "block long, weights binary")
         weights = weights.copy()
         for row in moved.collect():
@@ -183,10 +183,14 @@ def _gradient_work(weights: np.ndarray, usual: np.ndarray):
                 features, first = np.unique(column[order], return_index=True)
                 gradient[features] += np.add.reduceat(missing[order], first)
                 curvature[features] += np.add.reduceat(bends[order], first)
-        touched = np.flatnonzero(curvature.reshape(-1, BLOCK * CLASSES).any(axis=1))
+        # contexts come sorted by their oldest class, so a task touches only some of the features
+        touched = np.flatnonzero(curvature.any(axis=1)).astype(np.int32)
+        blocks, first = np.unique(touched // BLOCK, return_index=True)
+        parts = np.split(touched, first[1:]) if len(touched) else []
         yield pa.RecordBatch.from_arrays(
-            [pa.array(touched), *[pa.array([x[k * BLOCK:(k + 1) * BLOCK].tobytes() for k in touched], pa.binary())
-                                  for x in (gradient, curvature)]], ["block", "gradient", "curvature"])
+            [pa.array(blocks.astype(np.int64)), *[pa.array([x.tobytes() for x in rows], pa.binary()) for rows in (
+                parts, [gradient[k] for k in parts], [curvature[k] for k in parts])]],
+            ["block", "features", "gradient", "curvature"])
     return work
 
 
@@ -195,8 +199,11 @@ def _step(weights: np.ndarray, prior: float):
     def step(sent: pa.Table) -> pa.Table:
         block = sent["block"][0].as_py()
         old = weights[block * BLOCK:(block + 1) * BLOCK]
-        gradient, curvature = (sum(np.frombuffer(x, np.float32).astype(float) for x in sent[c].to_pylist()).reshape(old.shape)
-                               for c in ("gradient", "curvature"))
+        gradient, curvature = np.zeros(old.shape), np.zeros(old.shape)
+        for row in sent.to_pylist():
+            places = np.frombuffer(row["features"], np.int32) - block * BLOCK
+            for total, part in ((gradient, row["gradient"]), (curvature, row["curvature"])):
+                total[places] += np.frombuffer(part, np.float32).reshape(-1, CLASSES)
         new = old + np.clip((gradient - prior * old) / (KINDS * curvature + prior), -1, 1)
         return pa.table({"block": [block], "weights": pa.array([new.astype(np.float32).tobytes()], pa.binary())})
     return step

@@ -2,8 +2,9 @@
 
 Every word belongs to one of 64 classes: frequent words have their own, others share one
 by their last letter.  The model predicts the next word's class from hashed features of
-the classes before it (single, adjacent pair, and pairs that skip a word), and the word
-within its class from what followed the word before it, backed by its share of the class.
+the classes before it (single, adjacent pair, and pairs that skip a word), and a word of a
+shared class from its share of it.  After a frequent word, the corpus-wide counts of
+what follows that word weigh in as well.
 Feature weights are trained by gradient steps that Spark sums over counts of all training
 contexts; word pairs are counted over all training texts, so the model learns more from a
 larger corpus.  Texts are scored in numpy batches.
@@ -33,7 +34,7 @@ BLOCK = 128
 #: Features that are active in every context.
 KINDS = 7
 SMOOTHING = 0.1
-#: Weight of a word's share of its class, in word pairs.
+#: Weight of what class and word frequency expect, in word pairs.
 PAIR_PRIOR = 16.0
 
 
@@ -212,25 +213,29 @@ def _step(weights: np.ndarray, prior: float):
 class _Counts(NamedTuple):
     """Distinct words and pairs of a chunk, their training counts there, and where each token's are.
 
-    followers and pairs belong to the tokens marked in shared: those that share a class."""
+    followers and pairs belong to the paired tokens: words of a shared class after a frequent word."""
 
     keys: np.ndarray
     counts: np.ndarray
     word: np.ndarray
-    shared: np.ndarray
+    paired: np.ndarray
     followers: np.ndarray
     pairs: np.ndarray
 
 
+def _is_shared(classes: np.ndarray) -> np.ndarray:
+    return (classes >= END_CLASS - TAILS) & (classes < END_CLASS)
+
+
 def _counted(hashes: np.ndarray, classes: np.ndarray, place: np.ndarray, training: np.ndarray) -> _Counts:
-    shared = np.flatnonzero((classes >= END_CLASS - TAILS) & (classes < END_CLASS))
-    before = np.where(place[shared] > 0, hashes[shared - 1], END_HASH)
-    followers = mixed(before + classes[shared].astype(np.uint64))  # the class after the word before
-    pairs = mixed(mixed(before) + hashes[shared])
+    before = np.concatenate(([END_CLASS], classes[:-1]))
+    paired = np.flatnonzero(_is_shared(classes) & (place > 0) & (before < END_CLASS - TAILS))
+    followers = mixed(hashes[paired - 1])  # any word of a shared class after the word before
+    pairs = mixed(followers + hashes[paired])
     keys, at = np.unique(np.concatenate((hashes, followers, pairs)), return_inverse=True)
-    counts = np.bincount(at, weights=np.concatenate((training, training[shared], training[shared])), minlength=len(keys))
-    cuts = np.split(at, [len(hashes), len(hashes) + len(shared)])
-    return _Counts(keys, counts.astype(np.int64), cuts[0], shared, cuts[1], cuts[2])
+    counts = np.bincount(at, weights=np.concatenate((training, training[paired], training[paired])), minlength=len(keys))
+    cuts = np.split(at, [len(hashes), len(hashes) + len(paired)])
+    return _Counts(keys, counts.astype(np.int64), cuts[0], paired, cuts[1], cuts[2])
 
 
 def _totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -275,12 +280,15 @@ def score(docs: DataFrame) -> DataFrame:
         counts, n = totals[found.word], table.num_rows
         context, where = np.unique(_contexts(classes, place), return_inverse=True)
         log_class = np.concatenate([_log_shares(context[k:k + 8192], weights) for k in range(0, len(context), 8192)])
-        own, within = classes[found.shared], counts[found.shared]
+        log_token = log_class[where, classes].astype(float)
+        shared, paired = np.flatnonzero(_is_shared(classes)), found.paired
+        own, within = classes[shared], counts[shared]
         new = new_share[own]
-        share = np.where(within > 0, within / np.maximum(class_tokens[own], 1) * (1 - new), new)
-        chance = (totals[found.pairs] + PAIR_PRIOR * share) / (totals[found.followers] + PAIR_PRIOR)
-        model = np.bincount(text, weights=log_class[where, classes] / np.log(10), minlength=n) + np.bincount(
-            text[found.shared], weights=np.log10(chance), minlength=n)
+        log_token[shared] += np.log(np.where(within > 0, within / np.maximum(class_tokens[own], 1) * (1 - new), new))
+        # after a frequent word, pair counts tell the words of shared classes apart
+        log_shared = np.log(np.exp(log_class[:, END_CLASS - TAILS:END_CLASS]).sum(axis=1))[where[paired]]
+        expected = PAIR_PRIOR * np.exp(log_token[paired] - log_shared)
+        log_token[paired] = log_shared + np.log((totals[found.pairs] + expected) / (totals[found.followers] + PAIR_PRIOR))
         # one more row tells how many distinct training words this chunk answers for
         words = np.unique(found.word)
         vocabulary = int((owned[words] & (totals[words] > 0)).sum())
@@ -290,7 +298,7 @@ def score(docs: DataFrame) -> DataFrame:
             "n_tokens": pa.array([*np.bincount(text, minlength=n), None], pa.int64()),
             "n_known": pa.array([*np.bincount(text, weights=counts > 0, minlength=n).astype(np.int64), None], pa.int64()),
             "log_words": pa.array([*np.bincount(text, weights=np.log10(counts + SMOOTHING), minlength=n), None], pa.float64()),
-            "score": pa.array([*model, None], pa.float64()),
+            "score": pa.array([*np.bincount(text, weights=log_token / np.log(10), minlength=n), None], pa.float64()),
             "vocabulary": pa.array([*[None] * n, vocabulary], pa.int64()),
         })
 

@@ -198,9 +198,9 @@ def test_word_frequency_scores_equal_a_plain_count(docs):
 
 def test_language_model_knows_which_words_follow_each_other(spark):
     draw = random.Random(6)
-    rest = " ".join(f"common{k} " * 30 for k in range(60))  # takes the classes of their own
-    pairs = [(f"left{k}x", f"right{k}x") for k in range(30)]  # one class: the same last letter
-    texts = [rest] + [" ".join(w for pair in draw.choices(pairs, k=40) for w in pair) for _ in range(60)]
+    # the left words are frequent; the right ones share a class, having the same last letter
+    pairs = [(f"left{k % 6}", f"right{k}x") for k in range(90)]
+    texts = [" ".join(w for pair in draw.choices(pairs, k=40) for w in pair) for _ in range(60)]
     asked = [f"{pairs[1][0]} {pairs[1][1]} {pairs[2][0]} {pairs[2][1]}", f"{pairs[1][0]} {pairs[2][1]} {pairs[2][0]} {pairs[1][1]}"]
     docs = spark.createDataFrame([(k, t, k > 1) for k, t in enumerate([*asked, *texts])], "doc_id long, text string, training boolean")
     found = {r["doc_id"]: r for r in language_model.score(docs).filter("not training").collect()}

@@ -61,18 +61,27 @@ def test_pagerank_round_moves_no_edges(spark, sf_dir, monkeypatch):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_crawl_level_moves_only_the_frontier(spark, sf_dir, monkeypatch):
-    import payrank.operators.crawl as cr
+def test_page_lookups_never_move_the_bodies(spark, sf_dir):
+    from payrank.sources.page_store import page_store
 
-    plans = []
-    _capture(monkeypatch, cr, "reliable_checkpoint", plans, 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = page_store(spark, f"{sf_dir}/web_pages.parquet")
+    wanted = spark.createDataFrame([("http://a/", 1)], "url string, fetch_id bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the frontier may be too large to copy
     try:
-        rank_jobs.reachable_pages(spark, sf_dir)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (store.parse(wanted), store.find(wanted.select("url")))]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    plan = plans[0]
-    scan = [line for line in plan.splitlines() if "crawl_links" in line]
-    assert scan and "Bucketed: true" in scan[0]
-    below_scan = plan.split("crawl_links")[0].splitlines()[-1]
-    assert "Exchange" not in below_scan
+    for plan in plans:
+        lines = plan.splitlines()
+        assert any("SortMergeJoin" in line for line in lines)
+        scan = next(k for k, line in enumerate(lines) if "Bucketed: true" in line)
+        # an exchange printed before the scan may still belong to the other side of the join
+        assert not [line for line in lines[:scan] if "Exchange" in line and _is_above(lines, line, scan)]
+    assert "html" in plans[0] and "html" not in plans[1]
+
+
+def _is_above(lines, line, scan):
+    """Whether the operator of ``line`` leads down to the scan: nothing in between starts further left."""
+    first = lines.index(line)
+    start = len(line) - len(line.lstrip(" :+-"))
+    return all(len(x) - len(x.lstrip(" :+-")) > start for x in lines[first + 1:scan + 1])

@@ -16,10 +16,8 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 
-class _AnchorHrefs(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.hrefs: list[str] = []
+class LenientParser(HTMLParser):
+    """A tokenizer that reads on after any malformed markup."""
 
     def parse_marked_section(self, i, report=1):
         # '<![x[' or '<![ if ]>': an unknown section is a comment up to the next '>'.
@@ -28,6 +26,12 @@ class _AnchorHrefs(HTMLParser):
         except AssertionError:
             return self.rawdata.find(">", i) + 1 or -1
 
+
+class _AnchorHrefs(LenientParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.hrefs: list[str] = []
+
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return

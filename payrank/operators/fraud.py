@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.functions.amounts import fraud_class, is_fraud, parse_decimal
+from payrank.operators.components import connected_components
+from payrank.operators.lineage import materialize
 
 
 def label_amounts(payments: DataFrame, keep: tuple[str, ...] = ("tx_id",)) -> DataFrame:
@@ -180,3 +182,20 @@ def flag_rule_quality(payments: DataFrame) -> DataFrame:
             "recall": F.try_divide("flagged_fraud_payments", "fraud_payments"),
         }
     )
+
+
+def fraud_rings(payments: DataFrame) -> DataFrame:
+    """Accounts that fraudulent payments(payer, payee, isFraud) join, directly or through others.
+
+    One row per account named in a fraudulent payment: account, ring (the ring's first
+    account in code-point order) and ring_size.  Null and empty texts name no account, so
+    such a payment joins nothing, but its other account still counts, in a ring of its own
+    if need be.
+    """
+    payer, payee = (F.when(F.col(c) != "", F.col(c)) for c in ("payer", "payee"))
+    links = materialize(payments.filter(is_fraud("isFraud")).select(payer.alias("low"), payee.alias("high")).distinct(), "fraud-links")
+    accounts = links.select(F.explode(F.array("low", "high")).alias("account")).filter("account is not null").distinct()
+    joined = connected_components(links).select(F.col("node").alias("account"), "component")
+    rings = materialize(accounts.join(joined, "account", "left").select(
+        "account", F.coalesce("component", "account").alias("ring")), "fraud-rings")
+    return rings.join(rings.groupBy("ring").agg(F.count("*").alias("ring_size")), "ring").select("account", "ring", "ring_size")

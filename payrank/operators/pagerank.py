@@ -32,6 +32,9 @@ class PageRankResult:
     ranks: DataFrame        # keys + url + rank
     rounds: DataFrame       # keys + round + n_vertices + n_dangling + dangling_mass + l1_delta
     n_rounds: int
+    edges: DataFrame        # keys + src + dst + n_links (repeats) + w (their share of src's links)
+    previous: DataFrame     # keys + url + rank before the last round
+    damping: float
 
 
 def weighted_graph(
@@ -47,7 +50,7 @@ def weighted_graph(
         edge_df.groupBy(*k, "src", "dst")
         .agg(F.count(F.lit(1)).alias("m"))
         .join(out, [*k, "src"])
-        .select(*k, "src", "dst", (F.col("m") / F.col("out_degree")).alias("w"))
+        .select(*k, "src", "dst", F.col("m").alias("n_links"), (F.col("m") / F.col("out_degree")).alias("w"))
     )
     verts = (
         vertex_df.select(*k, "url")
@@ -169,7 +172,21 @@ def pagerank(
             if tolerance is not None and float(row[1]) <= tolerance * n_total:
                 break
     rounds = union_all(stats) if stats else _round_stats(ranks, k, 0).filter(F.lit(False))
-    return PageRankResult(ranks.select(*k, "url", "rank"), rounds, round_no)
+    previous = ranks.select(*k, "url", F.col("prev_rank").alias("rank"))
+    return PageRankResult(ranks.select(*k, "url", "rank"), rounds, round_no, wedges, previous, damping)
+
+
+def rank_sources(result: PageRankResult, pages: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """What each page with links to one of pages(keys, url) gave it in the last round.
+
+    Returns keys, url, source, n_links and contribution.  Edges and ranks are bucketed
+    alike, so they join where they lie; only links to the given pages go on.
+    """
+    k = list(keys)
+    links = result.edges.join(pages.select(*k, F.col("url").alias("dst")), [*k, "dst"], "left_semi")
+    return links.join(result.previous.withColumnRenamed("url", "src"), [*k, "src"]).select(
+        *k, F.col("dst").alias("url"), F.col("src").alias("source"), "n_links",
+        (result.damping * F.col("rank") * F.col("w")).alias("contribution"))
 
 
 def top_ranked(ranks: DataFrame, keys: tuple[str, ...] = (), k: int = 20) -> DataFrame:

@@ -259,3 +259,8 @@ SELECT event_date, known_date, count(*) AS n_payments, count(*) FILTER (WHERE fr
        avg(amount) FILTER (WHERE fraud) AS fraud_avg_amount, avg(amount) FILTER (WHERE NOT fraud) AS normal_avg_amount
 FROM days JOIN p USING (event_date) WHERE arrived <= known_date GROUP BY ALL
 """
+
+
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts grouped by the fraudulent payments that connect them."""
+    return fraud.fraud_rings(payments(spark, tables_dir))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.functions.text import url_host
-from payrank.operators import crawl, pagerank as pr
+from payrank.operators import crawl, pagerank as pr, word_index
 from payrank.operators.lineage import materialize
 from payrank.operators.numbering import numbered_within
 from payrank.plans.link_jobs import CorpusGraph
 from payrank.sources.page_store import page_store
+from payrank.sources.pages import latest_fetches
 from payrank.sources.tables import read_table, table_path
 
 ITERATIONS = 5
@@ -87,6 +88,12 @@ def urls_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.select("url", "host", "rank", "position")
 
 
+def word_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search index of the stored pages: for every word, its 20 best pages by PageRank."""
+    words = latest_fetches(word_index.page_words(read_table(spark, tables_dir, "web_pages")))
+    return word_index.top_pages(words, pagerank(spark, tables_dir), k=TOP_K)
+
+
 # --- crawls from seed sets ------------------------------------------------------
 
 
@@ -163,6 +170,13 @@ def seed_rank_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounds.select("seed_set", F.col("round").cast("int").alias("round"), delta.alias("l1_delta"))
 
 
+def ranking_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each seed set's top 20: the pages whose links gave a page its rank, and how much."""
+    found = seed_pagerank(spark, tables_dir)
+    top = materialize(pr.top_ranked(found.ranks, keys=("seed_set",), k=TOP_K), "top-pages")
+    return pr.rank_sources(found, top, keys=("seed_set",))
+
+
 def rank_from_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each seed set: crawl to depth 2, rank five rounds, keep the top 20."""
     return seed_rankings(spark, tables_dir)

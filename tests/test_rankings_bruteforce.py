@@ -44,7 +44,7 @@ def _crawl(links, seeds, max_level):
     return {u: links.get(u, []) for u in level}
 
 
-def _rank(link_map, rounds):
+def _ranks(link_map, rounds):
     edges = [(u, d) for u, ds in link_map.items() for d in ds]
     vertices = sorted(set(link_map) | {d for _, d in edges})
     out = Counter(u for u, _ in edges)
@@ -55,7 +55,11 @@ def _rank(link_map, rounds):
         for u, d in edges:
             inflow[d] += ranks[u] / out[u]
         ranks = {v: 0.15 + 0.85 * inflow[v] + 0.85 * mass / len(vertices) for v in vertices}
-    return sorted(ranks.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[:20]
+    return ranks
+
+
+def _rank(link_map, rounds):
+    return sorted(_ranks(link_map, rounds).items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[:20]
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +93,23 @@ def test_rank_from_seeds(spark, sf_dir, tables):
     _compare(rank_jobs.rank_from_seeds(spark, sf_dir).collect(), want, "seed_set")
 
 
+def test_ranking_sources(spark, sf_dir, tables):
+    links = _store(tables["web_pages"])
+    want = {}
+    for seed_set, urls in _seeds(tables).items():
+        link_map = _crawl(links, urls, 2)
+        before = _ranks(link_map, 4)
+        for url, _ in _rank(link_map, 5):
+            for source, targets in link_map.items():
+                if url in targets:
+                    n = targets.count(url)
+                    want[seed_set, url, source] = n, 0.85 * n * before[source] / len(targets)
+    got = {(r["seed_set"], r["url"], r["source"]): (r["n_links"], r["contribution"])
+           for r in rank_jobs.ranking_sources(spark, sf_dir).collect()}
+    assert set(got) == set(want)
+    assert all(got[k][0] == n and abs(got[k][1] - given) < 1e-9 for k, (n, given) in want.items())
+
+
 def test_ranking_as_of_run(spark, sf_dir, tables):
     seeds = _seeds(tables)
     want = {}

@@ -1,9 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Small transducers read each clause word by word.  One marks insults, one threats, one
-targets (who is spoken to or about), one negation and one reported speech; composed, they
-give each clause one reading, such as "an insult aimed at someone, reported".  Documents
-are scored by the weights of the clauses that match, not by isolated words.
+Small transducers read each clause symbol by symbol.  A lexicon turns words into symbols:
+insults, threats, targets (who is spoken to or about), negations and reporting words.
+Negation and reported speech then soften what stands in their scope, and the last
+transducers join insults and threats to their targets.  Composed into one table each, they
+write the readings of a clause, such as "aimed insult".  Documents are scored by the weights
+of these readings, not by isolated words.
 
 Insults are recognised by beginnings of words.  Their weights, and those of the readings,
 are learned from labelled documents, in any language that these cover.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Hashable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +26,21 @@ from pyspark.sql import functions as F
 from payrank.llm.stored import stored
 from payrank.session import ship_package
 
-# Closed word classes of the grammar, in English, German, French and Spanish.
-TARGETS = frozenset("you your he she they them him her this these i du dich dir ihr euch er sie tu toi vous il elle tú usted él ella".split())
-NEGATIONS = frozenset("not no never nobody isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
-REPORTS = frozenset("said says called wrote claimed quoted reported sagte nannte schrieb dit appelé écrit dijo llamó escribió".split())
-THREATS = frozenset("kill hurt destroy beat burn shoot töten schlagen vernichten tuer frapper détruire matar golpear destruir".split())
-
-CLAUSE_END = re.compile(r"[.!?;:\n]+")
+# Closed word classes of the lexicon, in English, German, French and Spanish.
+TARGETS = "you your he she they them him her this these i du dich dir ihr euch er sie tu toi vous il elle tú usted él ella"
+GROUPS = "every all those everyone jeden jede alle diese chaque tous toutes ces cada todos todas esos"
+NEGATIONS = "not no never nobody isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás ningún"
+REPORTS = "said says called wrote claimed quoted reported sagte nannte schrieb dit appelé écrit dijo llamó escribió"
+THREATS = "kill hurt destroy beat burn shoot töten schlagen vernichten tuer frapper détruire matar golpear destruir"
+CONTRASTS = "but aber sondern mais pero sino"
+LEXICON = {word: symbol for symbol, words in (
+    ("target", TARGETS), ("group", GROUPS), ("not", NEGATIONS), ("report", REPORTS), ("threat", THREATS), ("break", CONTRASTS),
+) for word in words.split()} | dict.fromkeys(",:", "break")
+SYMBOLS = ("word", "insult", "end", *dict.fromkeys(LEXICON.values()))
+
+CLAUSE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+TOKEN = re.compile(WORD.pattern + "|[,:]")
 READINGS = ("insult", "aimed insult", "softened insult", "threat", "aimed threat", "softened threat")
 PREFIXES = range(3, 11)
 
@@ -52,18 +61,85 @@ def insult_weight(word: str, insults: Mapping[str, float]) -> float:
     return max((insults.get(b, 0.0) for b in beginnings(word)), default=0.0)
 
 
-def read_clause(words: list[str], strength: dict[str, float]) -> tuple[int | None, float]:
-    """Compose the transducers over one clause: index of its reading and its weight."""
-    aimed = softened = threat = False
-    insult = 0.0
-    for word in words:
-        insult = max(insult, strength[word])
-        threat |= word in THREATS
-        aimed |= word in TARGETS
-        softened |= word in NEGATIONS or word in REPORTS
-    if not insult and not (threat and aimed):
-        return None, 0.0
-    return (0 if insult else 3) + (2 if softened else 1 if aimed else 0), insult
+#: (state, symbol read) -> (next state, symbol written).  A pair that is missing keeps the
+#: state and copies the symbol.  Every transducer begins in state 0.
+Transducer = dict[tuple[Hashable, str], tuple[Hashable, str]]
+
+
+def negation(scope: int = 3) -> Transducer:
+    """Softens insults and threats within so many words after a negation, up to a break."""
+    steps: Transducer = {(0, "not"): (scope, "not")}
+    for left in range(1, scope + 1):
+        steps |= {(left, symbol): (left - 1, symbol) for symbol in ("word", "target", "group", "report")}
+        steps |= {(left, symbol): (left - 1, "softened " + symbol) for symbol in ("insult", "threat")}
+        steps |= {(left, "not"): (scope, "not"), (left, "break"): (0, "break")}
+    return steps
+
+
+#: Softens what follows a reporting word, to the end of the clause.
+REPORTED: Transducer = {
+    (0, "report"): ("told", "report"),
+    ("told", "insult"): ("told", "softened insult"),
+    ("told", "threat"): ("told", "softened threat"),
+}
+#: An insult is aimed when its clause names a target, before or after it.
+INSULTS: Transducer = {
+    (0, "target"): ("addressed", "target"),
+    (0, "insult"): ("insulted", "word"),
+    ("addressed", "insult"): ("addressed", "aimed insult"),
+    ("insulted", "insult"): ("insulted", "insult"),
+    ("insulted", "target"): ("addressed", "aimed insult"),
+    ("insulted", "end"): (0, "insult"),
+}
+#: A threat is aimed when a target or a whole group follows it before the next break.
+THREATENED: Transducer = {
+    (0, "threat"): ("threatened", "word"),
+    ("threatened", "threat"): ("threatened", "threat"),
+    ("threatened", "target"): (0, "aimed threat"),
+    ("threatened", "group"): (0, "aimed threat"),
+    ("threatened", "break"): (0, "threat"),
+    ("threatened", "end"): (0, "threat"),
+}
+
+
+def composed(*parts: Transducer) -> Transducer:
+    """One transducer for several in a row, each of which reads what the one before it writes.
+
+    Its states are numbered in the order in which they are reached.
+    """
+    steps: Transducer = {}
+    numbers = {(0,) * len(parts): 0}
+    reached = list(numbers)
+    for states in reached:
+        for symbol in SYMBOLS:
+            written, after = symbol, []
+            for part, state in zip(parts, states, strict=True):
+                state, written = part.get((state, written), (state, written))
+                after.append(state)
+            if tuple(after) not in numbers:
+                numbers[tuple(after)] = len(numbers)
+                reached.append(tuple(after))
+            steps[numbers[states], symbol] = numbers[tuple(after)], written
+    return steps
+
+
+GRAMMAR = (
+    (composed(negation(), REPORTED, INSULTS), frozenset(READINGS[:3])),
+    (composed(negation(), REPORTED, THREATENED), frozenset(READINGS[3:])),
+)
+
+
+def read_clause(tokens: list[str], strength: Mapping[str, float]) -> list[str]:
+    """The readings of one clause, given as words, commas and colons."""
+    symbols = [LEXICON.get(t) or ("insult" if strength[t] else "word") for t in tokens]
+    found = []
+    for steps, readings in GRAMMAR:
+        state: Hashable = 0
+        for symbol in (*symbols, "end"):
+            state, written = steps[state, symbol]
+            if written in readings:
+                found.append(written)
+    return found
 
 
 class Strengths(dict[str, float]):
@@ -81,17 +157,15 @@ class Strengths(dict[str, float]):
 
 def clause_features(text: str, strengths: Strengths) -> list[float]:
     """1, then log counts of each reading, then the strongest insult's weight."""
-    counts, strongest = [0] * len(READINGS), 0.0
-    suspicious = {w for w in set(WORD.findall(text)) if strengths[w] or w in THREATS}
+    counts, strongest = Counter(), 0.0
+    suspicious = {w for w in set(WORD.findall(text)) if strengths[w] or LEXICON.get(w) == "threat"}
     if suspicious:
         for clause in CLAUSE_END.split(text):
-            words = WORD.findall(clause)
-            if not suspicious.isdisjoint(words):
-                reading, weight = read_clause(words, strengths)
-                if reading is not None:
-                    counts[reading] += 1
-                    strongest = max(strongest, weight)
-    return [1.0, *np.log1p(counts), strongest]
+            tokens = TOKEN.findall(clause)
+            if not suspicious.isdisjoint(tokens):
+                counts.update(read_clause(tokens, strengths))
+                strongest = max(strongest, *(strengths[t] for t in suspicious.intersection(tokens)), 0.0)
+    return [1.0, *np.log1p([counts[r] for r in READINGS]), strongest]
 
 
 def _features(docs: DataFrame, insults: dict[str, float]) -> DataFrame:
@@ -121,7 +195,7 @@ def _marks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "mark string, toxic int, n long")
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_label: int = 4000, max_insults: int = 5000) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> Model:
     """Fit the grammar's weights on docs(doc_id, text) with labels(doc_id, toxic).
 
     Uses about per_label documents of each label, chosen by a hash of doc_id; only their
@@ -144,7 +218,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = 4000, max_insults
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"))
     odds = F.log((F.col("bad") + 0.5) / (n_toxic + 1)) - F.log((F.col("good") + 0.5) / (n_clean + 1))
     telling = counts.filter(F.col("bad") >= max(3, n_toxic // 200)).withColumn("odds", odds).filter("odds > 3.5")
-    insults = {r["mark"]: r["odds"] for r in telling.orderBy(F.desc("odds"), "mark").limit(max_insults).collect()}
+    insults = {r["mark"]: r["odds"] for r in telling.collect()}
     rows = _features(sample, insults).join(sample.select("doc_id", "toxic"), "doc_id").select("features", "toxic").collect()
     x, y = np.array([r["features"] for r in rows]), np.array([r["toxic"] for r in rows], float)
     return Model(insults, tuple(_logistic(x, y)))

@@ -28,6 +28,10 @@ TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
 MARK = re.compile(r"[#*$%&|!]")
 
 
+#: A public suffix: under a country's code, a general second level belongs to it, as in co.uk.
+SUFFIX = r"(?:(?:ac|co|com|edu|gob|gov|gouv|mil|ne|net|or|org)\.[a-z]{2}|[^.]*)$"
+
+
 class UrlRule(NamedTuple):
     """Allow or block one host and its subdomains, below a path prefix."""
 
@@ -91,6 +95,17 @@ def with_outcomes(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(work, "page_id long, url string, junk int")
 
 
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """Add domain, the part of a host that one owner registers, and its suffix.
+
+    Ports, user names and closing dots don't count.  An IP address is a domain of its own.
+    """
+    name = F.regexp_replace("host", r"^.*@|:[0-9]*$|\.+$|\.+(?=:[0-9]*$)", "")
+    address = name.rlike(r"^[0-9.]+$|^\[")
+    return hosts.withColumn("domain", F.when(address, name).otherwise(F.regexp_extract(name, r"(?:[^.]+\.)?" + SUFFIX, 0))) \
+        .withColumn("suffix", F.when(address, name).otherwise(F.regexp_extract(name, r"(?:^|\.)(" + SUFFIX + ")", 1)))
+
+
 def host_reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """Posterior junk share per host from outcomes(host, junk 0/1 or null).
 
@@ -100,31 +115,34 @@ def host_reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     of moments).  Unlabelled pages count for nothing: such hosts keep their prior.
     """
     hosts = outcomes.groupBy("host").agg(F.count("junk").alias("n"), F.coalesce(F.sum("junk"), F.lit(0)).alias("k"))
-    labels = F.split("host", r"\.")
-    hosts = stored(hosts.select(
-        "host", F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - 1), 2), ".").alias("domain"),
-        F.element_at(labels, -1).alias("suffix"), "n", "k"), "hosts")
+    hosts = stored(with_domain(hosts), "hosts")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
 
     web = suffixes.agg(((F.coalesce(F.sum("k"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("mean")).first()
-    suffixes = _shrunk(suffixes.withColumn("mean", F.lit(web["mean"]))).select("suffix", F.col("share").alias("mean"))
-    domains = _shrunk(domains.join(suffixes, "suffix")).select("domain", F.col("share").alias("mean"))
+    prior = (F.col("share").alias("mean"), F.col("variance").alias("doubt"))
+    suffixes = _shrunk(suffixes.withColumns({"mean": F.lit(web["mean"]), "doubt": F.lit(0.0)})).select("suffix", *prior)
+    domains = _shrunk(domains.join(suffixes, "suffix")).select("domain", *prior)
     hosts = _shrunk(hosts.join(domains, "domain"))
-    spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + F.col("strength") + 1))
     return hosts.select("host", F.col("n").alias("n_pages"), F.col("k").alias("n_junk"),
-                        F.col("share").alias("junk_share"), (F.col("share") - z * spread).alias("junk_bound"))
+                        F.col("share").alias("junk_share"), (F.col("share") - z * F.sqrt("variance")).alias("junk_bound"))
 
 
 def _shrunk(members: DataFrame) -> DataFrame:
-    """Posterior share of members(n, k, mean) under one beta prior strength for the level."""
+    """Posterior share and variance of members(n, k, mean, doubt) under one prior strength for the level.
+
+    A member is as doubtful as its own few pages make it, plus the doubt about its prior's
+    mean as far as it leans on that: a new domain isn't judged by its suffix alone.
+    """
     n, k, mean = F.col("n"), F.col("k"), F.col("mean")
     # E[(k - n m)^2] = m (1 - m) n (1 + (n - 1) rho), with rho = 1 / (strength + 1)
     excess = F.sum(F.pow(k - n * mean, 2) - n * mean * (1 - mean))
     scale = F.sum(mean * (1 - mean) * n * (n - 1))
     rho = F.least(F.lit(0.5), F.greatest(F.lit(0.001), F.coalesce(F.try_divide(excess, scale), F.lit(0.001))))
     strength = F.lit(members.agg((1 / rho - 1).alias("strength")).first()["strength"])
-    return members.withColumn("strength", strength).withColumn("share", (k + strength * mean) / (n + strength))
+    share, leaning = F.col("share"), strength / (n + strength)
+    return members.withColumn("share", (k + strength * mean) / (n + strength)).withColumn(
+        "variance", share * (1 - share) / (n + strength + 1) + leaning * leaning * F.col("doubt"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, max_junk: float = 0.5) -> DataFrame:

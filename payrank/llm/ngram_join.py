@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrank.llm.stored import stored
@@ -24,6 +24,8 @@ from payrank.session import ship_package
 
 #: Documents of one group that are compared as a block, and about how many n-grams these may have.
 BLOCK, BLOCK_NGRAMS = 1024, 1 << 20
+#: Members of a crowd that all others are compared with first.
+HUBS = 16
 
 
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -158,6 +160,72 @@ def links_within(sets: list[np.ndarray], percent: int, columns: int = 4096) -> n
     return first_connected(100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap))
 
 
+def links_to_hubs(sets: list[np.ndarray], hubs: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets are similar enough to which hubs, as a matrix.  No set may be empty."""
+    sizes = np.array([len(s) for s in sets])
+    grams, first = np.concatenate(sets), np.cumsum(sizes) - sizes
+    linked = np.zeros((len(sets), len(hubs)), bool)
+    for k, hub in enumerate(hubs):
+        overlap = np.add.reduceat(np.isin(grams, hub).astype(np.int64), first)
+        linked[:, k] = 100 * overlap >= percent * (sizes + len(hub) - overlap)
+    return linked
+
+
+def _blocks(count: Column, ngrams: Column) -> Column:
+    return F.ceil(F.greatest(count / BLOCK, ngrams / BLOCK_NGRAMS)).cast("int")
+
+
+def _settled(docs: DataFrame, groups: DataFrame, crowds: DataFrame, n: int, percent: int) -> DataFrame:
+    """(class_id, settled): members of crowds that hubs connect, with a name they share."""
+    members = groups.join(crowds, "leader")
+    order = Window.partitionBy("leader").orderBy(F.xxhash64("class_id"), "class_id")
+    hubs = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= HUBS)
+    asked = members.select("leader", "class_id", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int").alias("part"),
+                           F.lit(False).alias("hub")).unionByName(
+        hubs.select("leader", "class_id", F.explode(F.expr("sequence(0, blocks - 1)")).alias("part"), F.lit(True).alias("hub")))
+    # merged at every size: both sides grow with the corpus
+    texts = asked.hint("merge").join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, is_hub = table["class_id"].to_numpy(), np.array(table["hub"].to_pylist(), bool)
+        sets = ngram_sets(table["text"].to_pylist(), n)
+        hub = np.flatnonzero(is_hub)
+        linked = links_to_hubs(sets, [sets[k] for k in hub], percent)
+        member, other = np.nonzero(linked)
+        # a member names its first hub, and that hub the member's others
+        first = ids[hub[linked.argmax(axis=1)[member]]]
+        links = np.concatenate((np.stack((first, ids[member])), np.stack((first, ids[hub[other]]))), axis=1)
+        links = np.unique(links, axis=1)
+        return pa.table({"low": pa.array(links[0]), "high": pa.array(links[1])})
+
+    links = stored(texts.groupBy("leader", "part").applyInArrow(compare, "low long, high long").filter("low <> high"), "hub-links")
+    return connected_components(links).select(F.col("node").alias("class_id"), F.col("component").alias("settled"))
+
+
+def _comparisons(groups: DataFrame, crowds: DataFrame, settled: DataFrame) -> DataFrame:
+    """(leader, pair, class_id, settled): the members that each pair of blocks compares.
+
+    A crowd's largest settled part has blocks of its own, which meet the blocks of the
+    rest but not each other.  Any other group is one block.
+    """
+    named = groups.join(settled, "class_id", "left").withColumn("settled", F.coalesce("settled", "class_id"))
+    parts = named.join(crowds, "leader", "left_semi").groupBy("leader", "settled").agg(
+        F.count("*").alias("members"), F.sum("size").alias("ngrams"))
+    largest = parts.groupBy("leader").agg(
+        F.max(F.struct("members", "ngrams", "settled")).alias("main"),
+        F.sum("members").alias("members"), F.sum("ngrams").alias("ngrams"))
+    dealt = stored(largest.select(
+        "leader", F.col("main.settled").alias("main"), _blocks(F.col("main.members"), F.col("main.ngrams")).alias("main_blocks"),
+        _blocks(F.col("members") - F.col("main.members"), F.col("ngrams") - F.col("main.ngrams")).alias("rest_blocks")), "crowd-blocks")
+    rest = F.col("main").isNull() | (F.col("main") != F.col("settled"))
+    own = F.when(rest, F.pmod(F.xxhash64("class_id"), F.col("rest_blocks"))).otherwise(
+        F.col("rest_blocks") + F.pmod(F.xxhash64("class_id"), F.col("main_blocks"))).cast("int")
+    last = F.col("rest_blocks") + F.when(rest, F.col("main_blocks")).otherwise(0) - 1
+    return named.join(dealt, "leader", "left").fillna({"rest_blocks": 1, "main_blocks": 0}).filter("rest_blocks > 0").select(
+        "leader", "class_id", "settled", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "leader", "class_id", "settled", F.struct(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("pair"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Components of docs(doc_id, text) linked by a Jaccard similarity of percent or more.
 
@@ -177,19 +245,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     named = keys.join(leaders.select("key", "leader"), "key").select("leader", "print_1").distinct()
     groups = stored(named.join(classes, "print_1").select("leader", "class_id", "size"), "ngram-groups")
 
-    blocks = groups.groupBy("leader").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    pairs = groups.join(blocks, "leader").withColumn("own", own).select(
-        "leader", "class_id", F.explode(F.expr(
-            "transform(sequence(0, blocks - 1), b -> struct(least(own, b) as low, greatest(own, b) as high))")).alias("pair"))
+    # few: each holds more than a block of documents or n-grams
+    crowds = stored(groups.groupBy("leader").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks")).filter("blocks > 1"), "crowds")
+    settled = _settled(docs, groups, crowds, n, percent)
+    pairs = _comparisons(groups, crowds, settled)
     sketches = signatures.select("print_1", "print_2", F.col("doc_id").alias("class_id"), "n_ngrams", "sketch").join(
         classes, ["print_1", "print_2", "class_id"], "left_semi").select("class_id", "n_ngrams", "sketch")
 
     def narrow(table: pa.Table) -> pa.Table:
         ids = np.array(table["class_id"].to_pylist(), np.int64)
         found = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
-        first = first_connected(possible_links(found, table["n_ngrams"].to_numpy(), percent))
+        settled = table["settled"].to_numpy()
+        possible = possible_links(found, table["n_ngrams"].to_numpy(), percent) & (settled[:, None] != settled[None, :])
+        first = first_connected(possible)
         several = np.bincount(first, minlength=len(ids))[first] > 1
         # groups of the same documents get the same name, so they are compared once
         names = np.zeros(len(ids), np.uint64)
@@ -209,7 +277,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         linked = first != ids[order]
         return pa.table({"low": pa.array(first[linked]), "high": pa.array(ids[order][linked])})
 
-    links = texts.groupBy("together").applyInArrow(compare, "low long, high long").distinct()
+    links = texts.groupBy("together").applyInArrow(compare, "low long, high long").unionByName(
+        settled.select(F.col("settled").alias("low"), F.col("class_id").alias("high"))).distinct()
     components = connected_components(stored(links, "ngram-links"))
     return signatures.select("doc_id", "n_ngrams", "print_1", "print_2").join(
         classes.drop("size"), ["print_1", "print_2"], "left").join(

@@ -6,7 +6,7 @@ result is written as a table before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.llm.exact_dedup import find_copies
@@ -17,34 +17,54 @@ from payrank.llm.quality_rules import judge_quality
 from payrank.llm.stored import stored
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is among ids; a null id matches a null id."""
-    return docs.join(ids.select(F.col("doc_id").alias("wanted")), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+def _row() -> Column:
+    """Names a row by its id and text.
+
+    Rows without an id, or with one id but different texts, are thus judged one by one.
+    Rows that are equal in both share every decision.
+    """
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _row())
+
+
+def _new_column(docs: DataFrame) -> str:
+    """A name longer than those of all columns, hence none of them."""
+    return "n" * (1 + max(map(len, docs.columns)))
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents that rows name."""
+    row = _new_column(docs)
+    return docs.join(rows.select(F.col("doc_id").alias(row)), _row() == F.col(row), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _only(docs, judge_quality(docs).filter("kept"))
+    return _only(docs, judge_quality(_by_row(docs)).filter("kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = _only(docs, find_copies(docs).filter("kept"))
-    repeated = kept.withColumn("same", F.xxhash64("text")).dropDuplicates(["doc_id", "same"])
-    return repeated.select(*docs.columns)
+    """Keep one document of each group of equal texts, one with the most characters."""
+    row = _new_column(docs)
+    return _only(docs, find_copies(_by_row(docs)).filter("kept")).withColumn(row, _row()).dropDuplicates([row]).drop(row)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    return _only(docs, near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _only(docs, near_duplicates(_by_row(docs)).filter("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take each document as often as its source's target asks, or not at all."""
-    sized = stored(docs.select("doc_id", "source", "lang", word_count().alias("size")), "document-sizes")
-    copies = mix(sized).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").alias("copies")).filter("copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed")))
-    return taken.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    row = _new_column(docs)
+    copies = f"{row}_copies"
+    sized = stored(_by_row(docs).select("doc_id", "source", "lang", word_count().alias("size")), "document-sizes")
+    taken = mix(sized).groupBy(F.col("doc_id").alias(row)).agg(F.max("copies").alias(copies)).filter(F.col(copies) > 0)
+    return docs.join(taken, _row() == F.col(row)).withColumn(
+        row, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies)))).drop(row, copies)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

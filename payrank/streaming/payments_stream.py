@@ -27,18 +27,23 @@ def ingest_csv_stream(
     """Parse arriving CSV lines into the typed table ``<out_dir>/typed`` and the
     bad-amount quarantine ``<out_dir>/quarantine``.
 
-    A file's header arrives before or with its data lines; headers are kept in
-    ``<out_dir>/headers`` and every batch parses its data lines with the headers
-    seen so far.
+    Headers are kept in ``<out_dir>/headers`` and every batch parses its data lines with
+    the headers seen so far.  Lines that arrive before their file's header wait in
+    ``<out_dir>/waiting`` and are parsed in the batch that brings it.
     """
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         headers = batch.filter(F.col("line_no") == 1)
         files.commit_folder(spark, f"{out}/headers/batch={batch_id}", lambda p: headers.write.parquet(p))
-        known = spark.read.parquet(f"{out}/headers").filter(F.col("batch") <= batch_id).drop("batch")
-        lines = batch.filter(F.col("line_no") > 1).unionByName(known)
-        typed = typed_records(lines)
+        known = spark.read.parquet(f"{out}/headers").filter(F.col("batch") <= batch_id)
+        data = batch.filter(F.col("line_no") > 1)
+        early = data.join(known, "file_name", "left_anti")
+        files.commit_folder(spark, f"{out}/waiting/batch={batch_id}", lambda p: early.select(*data.columns).write.parquet(p))
+        first_seen = known.groupBy("file_name").agg(F.min("batch").alias("since")).filter(F.col("since") == batch_id)
+        waited = spark.read.parquet(f"{out}/waiting").filter(F.col("batch") < batch_id).drop("batch")
+        complete = waited.join(first_seen, "file_name", "left_semi").select(*data.columns)
+        typed = typed_records(data.unionByName(complete).unionByName(known.drop("batch")))
         files.commit_folder(spark, f"{out}/typed/batch={batch_id}", lambda p: typed.write.parquet(p))
         stored = spark.read.parquet(f"{out}/typed/batch={batch_id}")
         files.commit_folder(spark, f"{out}/quarantine/batch={batch_id}",

@@ -109,7 +109,8 @@ def balance(docs: DataFrame, targets: Mapping[str | None, float], max_rate: floa
             break
         step = np.clip(-np.linalg.solve(curve, slope), -2, 2)
         found = found + step
-    rate = F.least(F.exp(_exponent(best[1], place)), F.lit(float(max_rate)))
+    # sums of fractions depend on their order in the last digits; without those, reruns agree
+    rate = F.least(F.exp(_exponent(np.round(best[1], 9), place)), F.lit(float(max_rate)))
     unasked = {s: float(max_rate) if targets[s] else 0.0 for s in sources if s not in asked}
     for s, fixed in unasked.items():
         rate = F.when(F.col("source").eqNullSafe(F.lit(s)), fixed).otherwise(rate)
@@ -145,7 +146,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rate: int = M
     """
     ship_package(docs.sparkSession)
     # balance of long and short: log length, centred on the typical word's document
-    middle = docs.agg(F.try_divide(F.sum(F.col("size") * F.log1p("size")), F.sum("size"))).first()[0] or 0.0
+    middle = round(docs.agg(F.try_divide(F.sum(F.col("size") * F.log1p("size")), F.sum("size"))).first()[0] or 0.0, 9)
     docs = docs.select("doc_id", "source", "lang", "size", ((F.log1p("size") - middle) / 4).alias("spread"))
     sources = {r["source"]: (r["n"], r["docs"]) for r in docs.groupBy("source").agg(
         F.sum("size").alias("n"), F.count("*").alias("docs")).collect()}

@@ -107,7 +107,7 @@ def test_sketches_rule_out_no_link():
 def test_mix_meets_targets(docs):
     sized = docs.drop("size").withColumn("size", mixing.word_count())
     found = mixing.mix(sized).collect()
-    assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mix(sized).collect())) if all(r["source"] for r in found) else True
+    assert sorted(map(str, found)) == sorted(map(str, mixing.mix(sized.repartition(5)).collect()))
     taken, target = {}, {}
     for r in found:
         taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * r["copies"]

@@ -68,12 +68,24 @@ FEATURE_COLUMNS = (
 )
 
 
+#: Payments that one training task holds in memory and reads again in every round.
+ROWS_PER_TASK = 200_000
+
+
+def spread(data: DataFrame) -> DataFrame:
+    """``data`` in partitions of at most about ``ROWS_PER_TASK`` rows.
+
+    Feature files are far smaller than their rows in memory, so file sizes say little about a task's load."""
+    parts = -(-data.count() // ROWS_PER_TASK)
+    return data.repartition(parts, "tx_id") if parts > data.rdd.getNumPartitions() else data
+
+
 def train(payments: DataFrame, model_path: str) -> PipelineModel:
     """Fit on payments before the split time and save the model.
 
     The training features are stored once as a table, so the model stages do not
     each recompute the replay removal and parsing."""
-    data = materialize(features(earlier(payments)), "fraud-train")
+    data = spread(materialize(features(earlier(payments)), "fraud-train"))
     stages = [
         FeatureHasher(inputCols=["type_key"], outputCol="type_vec", numFeatures=TYPE_PLACES),
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),

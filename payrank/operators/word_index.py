@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrank.operators.links import FAILED_STATUS
+from payrank.operators.links import FAILED_STATUS, few_at_a_time
 from payrank.session import ship_package
 
 #: A word: letters, combining marks and decimal digits of any script.
@@ -29,7 +29,7 @@ def page_words(fetches: DataFrame, carry: tuple[str, ...] = ("url", "fetch_id",
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from payrank.functions.html_text import page_text
 
-        for batch in batches:
+        for batch in (b.slice(part.start, part.stop - part.start) for b in batches for part in few_at_a_time(b["html"].to_pylist())):
             texts = [None if html is None else page_text(html) for html in batch["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in carry), pa.array(texts, pa.string())], [*carry, "text"])
 

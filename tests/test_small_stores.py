@@ -1,6 +1,9 @@
 import datetime as dt
 import os
 
+import pandas as pd
+
+from payrank.operators import links
 from payrank.operators.link_changes import link_changes
 from payrank.operators.links import parse_pages
 from payrank.sources.page_store import page_store
@@ -133,3 +136,11 @@ def test_links_follow_the_good_fetches_only(spark):
     parsed = parse_pages(fetches, carry=("url", "fetch_id", "status", "fetched_at"))
     assert sorted((r["fetch_id"], r["dst"][-1], r["previous_fetch_id"], r["change"]) for r in link_changes(parsed).collect()) == [
         (2, "y", 1, "added"), (5, "x", 2, "removed"), (6, "y", 5, "removed")]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    page = "<a href='/x'>" + "x" * 100_000
+    pages = pd.DataFrame({"url": "https://a.example/", "status": 200, "html": [page] * 100 + [None] + [page * 30]})
+    parsed = list(links._parse_batches([pages], ["url"]))
+    assert max(map(len, parsed[:-1])) < 25 and len(parsed[-1]) == 1
+    assert [len(h) for part in parsed for h in part["hrefs"]] == [1] * 100 + [0, 30]

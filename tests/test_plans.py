@@ -80,6 +80,24 @@ def test_page_lookups_never_move_the_bodies(spark, sf_dir):
     assert "html" in plans[0] and "html" not in plans[1]
 
 
+def test_page_lookups_stay_in_place_with_more_shuffle_partitions(spark, sf_dir):
+    from payrank.sources.page_store import page_store
+
+    store = page_store(spark, f"{sf_dir}/web_pages.parquet")
+    wanted = spark.createDataFrame([("http://a/", 1)], "url string, fetch_id bigint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", str(5 * store.buckets))
+    try:
+        plan = _plan(store.parse(wanted))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    lines = plan.splitlines()
+    scan = next(k for k, line in enumerate(lines) if "Bucketed: true" in line)
+    assert not [line for line in lines[:scan] if "Exchange" in line and _is_above(lines, line, scan)]
+
+
 def _is_above(lines, line, scan):
     """Whether the operator of ``line`` leads down to the scan: nothing in between starts further left."""
     first = lines.index(line)

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pyarrow as pa
 
 from payrank.operators import links
 from payrank.operators.link_changes import link_changes
@@ -144,3 +145,10 @@ def test_pages_are_parsed_a_few_at_a_time():
     parsed = list(links._parse_batches([pages], ["url"]))
     assert max(map(len, parsed[:-1])) < 25 and len(parsed[-1]) == 1
     assert [len(h) for part in parsed for h in part["hrefs"]] == [1] * 100 + [0, 30]
+
+
+def test_few_pages_of_a_batch_leave_arrow_at_a_time():
+    batch = pa.record_batch({"url": [f"https://a.example/{k}" for k in range(1000)], "html": ["<a href='/x'>"] * 1000})
+    frames = list(links._in_small_frames([batch, batch.slice(0, 0), batch.slice(990)]))
+    assert max(map(len, frames)) <= 256
+    assert [u for f in frames for u in f["url"]] == [*batch["url"].to_pylist(), *batch["url"].to_pylist()[990:]]

@@ -3,6 +3,7 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from payrank.functions.html_text import page_text
@@ -86,3 +87,11 @@ def test_word_top_pages(spark, sf_dir):
     found = rank_jobs.word_top_pages(spark, sf_dir).collect()
     assert {(r["word"], r["position"], r["url"]) for r in found} == want and len(found) == len(want)
     assert all(abs(r["rank"] - ranks[r["url"]]) < 1e-9 for r in found)
+
+
+def test_words_are_read_from_a_few_pages_at_a_time(monkeypatch):
+    seen = []
+    monkeypatch.setattr(word_index, "few_at_a_time", lambda bodies: seen.append(len(bodies)) or [slice(0, len(bodies))])
+    batch = pa.record_batch({"url": [f"https://a.example/{k}" for k in range(600)], "html": ["<p>one two"] * 600})
+    texts = [t for part in word_index.page_texts([batch], ("url",)) for t in part["text"].to_pylist()]
+    assert texts == ["one two"] * 600 and max(seen) <= 256

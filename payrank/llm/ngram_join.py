@@ -208,8 +208,11 @@ def _comparisons(groups: DataFrame, crowds: DataFrame, settled: DataFrame) -> Da
     A crowd's largest settled part has blocks of its own, which meet the blocks of the
     rest but not each other.  Any other group is one block.
     """
-    named = groups.join(settled, "class_id", "left").withColumn("settled", F.coalesce("settled", "class_id"))
-    parts = named.join(crowds, "leader", "left_semi").groupBy("leader", "settled").agg(
+    def named(members: DataFrame) -> DataFrame:
+        return members.join(settled, "class_id", "left").withColumn("settled", F.coalesce("settled", "class_id"))
+
+    # few groups are crowds, so only their members are looked up here
+    parts = named(groups.join(crowds, "leader", "left_semi")).groupBy("leader", "settled").agg(
         F.count("*").alias("members"), F.sum("size").alias("ngrams"))
     largest = parts.groupBy("leader").agg(
         F.max(F.struct("members", "ngrams", "settled")).alias("main"),
@@ -221,7 +224,7 @@ def _comparisons(groups: DataFrame, crowds: DataFrame, settled: DataFrame) -> Da
     own = F.when(rest, F.pmod(F.xxhash64("class_id"), F.col("rest_blocks"))).otherwise(
         F.col("rest_blocks") + F.pmod(F.xxhash64("class_id"), F.col("main_blocks"))).cast("int")
     last = F.col("rest_blocks") + F.when(rest, F.col("main_blocks")).otherwise(0) - 1
-    return named.join(dealt, "leader", "left").fillna({"rest_blocks": 1, "main_blocks": 0}).filter("rest_blocks > 0").select(
+    return named(groups).join(dealt, "leader", "left").fillna({"rest_blocks": 1, "main_blocks": 0}).filter("rest_blocks > 0").select(
         "leader", "class_id", "settled", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
         "leader", "class_id", "settled", F.struct(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("pair"))
 

@@ -60,6 +60,21 @@ def test_settled_members_meet_only_the_rest(spark, monkeypatch):
         assert len(rows) == (1000 - n_rest + n_rest * 101 if n_rest else 0)
 
 
+def test_only_members_of_crowds_are_looked_up_to_deal_blocks(spark, monkeypatch):
+    plans, stored = [], ngram_join.stored
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", seen)
+    groups = spark.range(1000).selectExpr("id % 100 as leader", "id as class_id", "100L as size")
+    crowds = spark.createDataFrame([(0, 2)], "leader long, blocks int")
+    ngram_join._comparisons(groups, crowds, spark.range(10).selectExpr("id as class_id", "0L as settled"))
+    # a plan lists a join before its inputs
+    assert 0 < plans[0].index("LeftOuter") < plans[0].index("LeftSemi")
+
+
 def test_links_to_hubs_match_plain_sets():
     draw = np.random.default_rng(1)
     sets = [np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in (1, 5, 90, 200, 200, 300)]

@@ -84,4 +84,4 @@ def test_only_reached_pages_are_parsed_and_plans_stay_short(spark):
     assert lengths[0] == lengths[1]
     pages = done.store.parse(done.reached.rows(3).select("url", "fetch_id"))
     plan = pages._jdf.queryExecution().executedPlan().toString()
-    assert "html" in plan and "MapInPandas" in plan
+    assert "html" in plan and "MapInArrow" in plan

@@ -23,7 +23,7 @@ def test_ranking_reads_two_columns(spark, sf_dir):
 
 def test_python_only_in_link_pass(spark, sf_dir):
     plan = _plan(link_jobs.page_links(spark, sf_dir))
-    assert plan.count("MapInPandas") == 1 and "BatchEvalPython" not in plan
+    assert plan.count("MapInArrow") == 1 and "BatchEvalPython" not in plan
     assert "WindowGroupLimit" in plan
 
 
